@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import cleaning, collaborative, hybrid, metrics
-from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
+from vitrina.plans.pipeline import PipelineConfig
+from vitrina.plans.stages import stored_pipeline
 from vitrina.sources.files import dataset_root, write_table
 from vitrina.sources.tables import read_requests
 
@@ -19,67 +20,57 @@ TUNING_GRID = (20, 50, 100, 200, 300)
 
 def popularity_model_job(spark: SparkSession, data_dir: str, config: PipelineConfig | None = None) -> DataFrame:
     """k articles per test customer from its generation's list; written as recommendations_model1."""
-    pipe = RetailPipeline.from_dir(spark, data_dir, config)
-    out = f"{dataset_root(spark, data_dir)}/models/recommendations_model1"
-    write_table(pipe.popularity, out)
-    return spark.read.parquet(out)
+    _, out = stored_pipeline(spark, data_dir, "popularity", config)
+    return spark.read.parquet(f"{out}/recommendations_model1")
 
 
 def generation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k-article list of each generation and of the fallback segment."""
-    return RetailPipeline.from_dir(spark, data_dir).generation_lists
+    return stored_pipeline(spark, data_dir, "features")[0].generation_lists
 
 
 def collaborative_model_job(spark: SparkSession, data_dir: str, config: PipelineConfig | None = None) -> DataFrame:
     """Neighbour-based lists for test customers; written as recommendations_model2 with a
     MAP@12 and hit-rate report on the test split."""
-    pipe = RetailPipeline.from_dir(spark, data_dir, config)
-    root = f"{dataset_root(spark, data_dir)}/models"
-    write_table(pipe.collaborative, f"{root}/recommendations_model2")
-    recs = spark.read.parquet(f"{root}/recommendations_model2")
-    per_customer = metrics.customer_metrics({"collaborative": recs}, pipe.test, pipe.config.k)
-    write_table(metrics.model_evaluation(per_customer, ["collaborative"]), f"{root}/collaborative_report")
-    return recs
+    _, out = stored_pipeline(spark, data_dir, "collaborative", config)
+    return spark.read.parquet(f"{out}/recommendations_model2")
 
 
 def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of each test customer with every customer sharing an article."""
-    pipe = RetailPipeline.from_dir(spark, data_dir)
+    pipe, _ = stored_pipeline(spark, data_dir, "features")
     return collaborative.user_similarity(pipe.interactions, pipe.targets, pipe.config.rows_per_task)
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Each test customer's ``n`` most similar customers."""
-    pipe = RetailPipeline.from_dir(spark, data_dir)
+    pipe, _ = stored_pipeline(spark, data_dir, "features")
     return collaborative.nearest_neighbors(pipe.interactions, pipe.targets, n, pipe.config.rows_per_task)
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour-weighted article scores per test customer, marking past purchases."""
-    pipe = RetailPipeline.from_dir(spark, data_dir)
+    pipe, _ = stored_pipeline(spark, data_dir, "features")
     c = pipe.config
     return collaborative.candidate_scores(pipe.interactions, pipe.targets, c.n_neighbors, c.rows_per_task)
 
 
 def hybrid_model_job(spark: SparkSession, data_dir: str, config: PipelineConfig | None = None) -> DataFrame:
     """Collaborative items first, popularity items as filler; written as recommendations_hybrid."""
-    pipe = RetailPipeline.from_dir(spark, data_dir, config)
-    out = f"{dataset_root(spark, data_dir)}/models/recommendations_hybrid"
-    write_table(pipe.hybrid, out)
-    return spark.read.parquet(out)
+    _, out = stored_pipeline(spark, data_dir, "hybrid", config)
+    return spark.read.parquet(f"{out}/recommendations_hybrid")
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid recommendations as one ordered list per customer."""
-    return hybrid.to_lists(RetailPipeline.from_dir(spark, data_dir).hybrid)
+    return hybrid.to_lists(stored_pipeline(spark, data_dir, "hybrid")[0].hybrid)
 
 
 def recommendation_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer logged look-ups with ranked, described hybrid items; list unmatched requests."""
-    pipe = RetailPipeline.from_dir(spark, data_dir)
+    pipe, _ = stored_pipeline(spark, data_dir, "hybrid")
     root = f"{dataset_root(spark, data_dir)}/lookup"
-    write_table(pipe.hybrid, f"{root}/recommendations_hybrid")
-    recs = spark.read.parquet(f"{root}/recommendations_hybrid")
+    recs = pipe.hybrid
     catalogue = cleaning.clean_articles(pipe.raw.articles)
     requests = read_requests(spark, data_dir)
     write_table(hybrid.unmatched_requests(requests, recs), f"{root}/requests_not_found")
@@ -90,7 +81,7 @@ def recommendation_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = TUNING_GRID) -> DataFrame:
     """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12."""
-    pipe = RetailPipeline.from_dir(spark, data_dir)
+    pipe, _ = stored_pipeline(spark, data_dir, "features")
     c = pipe.config
     lists = collaborative.recommend_collaborative_grid(pipe.interactions, pipe.targets, grid, c.k, c.rows_per_task)
     models = {str(n): lists.where(F.col("n_neighbors") == n).drop("n_neighbors", "score") for n in grid}

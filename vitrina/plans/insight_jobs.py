@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import analytics, cleaning
+from vitrina.plans.etl_jobs import CLEAN_ARTICLES_SQL, CLEAN_SALES_CTE, _padded_sql
 from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
 from vitrina.sources.files import dataset_root, write_table
 from vitrina.sources.tables import RawTables
@@ -254,3 +255,75 @@ def sales_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
         part = spark.read.parquet(f"{root}/{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# Reference SQL (DuckDB, raw tables as views by name) stating what the sales
+# jobs return; tests compare the jobs with it.
+
+DAILY_SALES_SQL = """
+SELECT t_dat, count(*) AS sales FROM transactions_train GROUP BY t_dat
+"""
+
+PEAK_DAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, t_dat) AS INTEGER) AS rank, t_dat, sales
+FROM ({DAILY_SALES_SQL})
+QUALIFY rank <= 5
+"""
+
+WEEKDAY_SALES_SQL = """
+SELECT CAST(d.weekday_no AS INTEGER) AS weekday_no,
+       ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][d.weekday_no] AS weekday,
+       coalesce(s.sales, 0) AS sales
+FROM range(1, 8) AS d(weekday_no)
+LEFT JOIN (SELECT isodow(t_dat) AS weekday_no, count(*) AS sales FROM transactions_train GROUP BY 1) s USING (weekday_no)
+"""
+
+PURCHASES_PER_CUSTOMER_SQL = """
+SELECT count(*) AS buyers, avg(n) AS mean_purchases, max(n) AS max_purchases
+FROM (SELECT customer_id, count(*) AS n FROM transactions_train GROUP BY customer_id)
+"""
+
+CHANNEL_SHARE_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT sales_channel_id, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM clean_sales GROUP BY sales_channel_id
+"""
+
+AVERAGE_TICKET_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT count(*) AS rows, avg(price) AS avg_price FROM clean_sales
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, prod_name) AS INTEGER) AS rank, prod_name, sales
+FROM (
+  SELECT a.prod_name, count(*) AS sales
+  FROM clean_sales s JOIN clean_articles a USING (article_id)
+  GROUP BY a.prod_name
+)
+QUALIFY rank <= 10
+"""
+
+SALES_BY_INDEX_GROUP_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY sales DESC, index_group_name) AS INTEGER) AS rank, index_group_name, sales
+FROM (
+  SELECT a.index_group_name, count(*) AS sales
+  FROM clean_sales s JOIN clean_articles a USING (article_id)
+  GROUP BY a.index_group_name
+)
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH clean_articles AS ({CLEAN_ARTICLES_SQL}),
+outliers AS (
+  SELECT a.index_group_name
+  FROM transactions_train t
+  LEFT JOIN clean_articles a ON a.article_id = {_padded_sql("t.article_id")}
+  WHERE t.price > 0.1
+)
+SELECT index_group_name, false AS is_total, count(*) AS rows FROM outliers GROUP BY index_group_name
+UNION ALL
+SELECT NULL, true, count(*) FROM outliers
+"""

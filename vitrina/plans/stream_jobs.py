@@ -46,3 +46,15 @@ def streaming_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = stream_table(spark, data_dir, "recommendation_requests")
     lookup.run(requests, recs, catalogue, f"{root}/answers", f"{root}/checkpoint")
     return lookup.result(spark, f"{root}/answers")
+
+
+# Reference SQL (DuckDB, raw tables as views by name) for the final state of
+# the interaction stream once the whole table has arrived.
+STREAMING_INTERACTION_COUNTS_SQL = """
+SELECT customer_id,
+       CASE WHEN length(article_id) < 10 THEN lpad(article_id, 10, '0') ELSE article_id END AS article_id,
+       count(*) AS interaction_count
+FROM transactions_train
+WHERE price > 0
+GROUP BY 1, 2
+"""

@@ -1,8 +1,9 @@
 """Streaming readers of the raw tables.
 
 A table is either one Parquet file or a folder of Parquet files that grows as
-new files land. A folder is streamed file by file; a single file is streamed
-from its parent folder, restricted to that file name.
+new files land, directly or in subfolders (one per landing job, say). A
+folder is streamed file by file; a single file is streamed from its parent
+folder, restricted to that file name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     fs, p = _fs_path(spark, path)
     reader = spark.readStream.schema(ddl(TABLE_COLUMNS[name])).option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(p).isDirectory():
-        stream = reader.parquet(path)
+        stream = reader.option("recursiveFileLookup", True).parquet(path)
     else:
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return typed(stream, TABLE_COLUMNS[name])

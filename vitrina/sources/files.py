@@ -102,11 +102,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+RUN_NAME_CONF = "vitrina.runName"
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Per-input output folder under the work root, stable across reruns."""
+    """Per-input output folder under the work root, stable across reruns.
+
+    Setting ``vitrina.runName`` on the session gives a run its own folder, so
+    stored stages and stream checkpoints of other runs are not reused.
+    """
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return f"{work_root(spark)}/vitrina/{name}-{tag}"
+    run = spark.conf.get(RUN_NAME_CONF, "") or ""
+    run_dir = f"runs/{run}/" if run else ""
+    return f"{work_root(spark)}/vitrina/{run_dir}{name}-{tag}"
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -1,7 +1,8 @@
 """Sales-analytics jobs: the exploratory study as tables.
 
 Unless stated otherwise they read the clean sales of a full-register ETL run
-(every customer kept), with article attributes and buyer ages attached.
+(every customer kept), stored once as a pipeline stage, with article
+attributes and buyer ages attached.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import analytics, cleaning
 from vitrina.plans.etl_jobs import CLEAN_ARTICLES_SQL, CLEAN_SALES_CTE, _padded_sql
-from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
+from vitrina.plans.pipeline import PipelineConfig
+from vitrina.plans.stages import stored_pipeline
 from vitrina.sources.files import dataset_root, write_table
 from vitrina.sources.tables import RawTables
 
@@ -22,8 +24,9 @@ class SalesStudy:
     """Clean inputs of the sales study over one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.raw = RawTables.load(spark, data_dir)
-        self.clean = RetailPipeline(self.raw, PipelineConfig(fraction=1.0)).etl
+        pipe, _ = stored_pipeline(spark, data_dir, "etl", PipelineConfig(fraction=1.0))
+        self.raw = pipe.raw
+        self.clean = pipe.etl
 
     @property
     def sales(self) -> DataFrame:

@@ -6,7 +6,7 @@ written with an explicit ``rank`` column and read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators import cleaning, collaborative, hybrid, metrics
@@ -80,17 +80,26 @@ def recommendation_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = TUNING_GRID) -> DataFrame:
-    """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12."""
+    """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12.
+
+    The lists of all grid values come from one neighbour ranking and are
+    stored, then scored once; the leaderboard and the unrounded MAP used to
+    pick the best count are both read from the stored per-customer metrics.
+    """
     pipe, _ = stored_pipeline(spark, data_dir, "features")
     c = pipe.config
+    root = f"{dataset_root(spark, data_dir)}/tuning"
     lists = collaborative.recommend_collaborative_grid(pipe.interactions, pipe.targets, grid, c.k, c.rows_per_task)
+    write_table(lists, f"{root}/grid_lists")
+    lists = spark.read.parquet(f"{root}/grid_lists")
     models = {str(n): lists.where(F.col("n_neighbors") == n).drop("n_neighbors", "score") for n in grid}
-    per_customer = metrics.customer_metrics(models, pipe.test, c.k)
+    write_table(metrics.customer_metrics(models, pipe.test, c.k), f"{root}/grid_customer_metrics")
+    per_customer = spark.read.parquet(f"{root}/grid_customer_metrics")
     board = metrics.leaderboard(per_customer, list(models))
     raw_map = metrics.model_evaluation(per_customer, list(models)).select("model", F.col("map_at_12").alias("_raw_map"))
     joined = board.join(raw_map, "model").withColumn("n_neighbors", F.col("model").cast("int"))
-    best = joined.agg(F.min(F.struct(F.coalesce(-F.col("_raw_map"), F.lit(0.0)), F.col("n_neighbors"))).alias("_b"))
+    best_first = Window.orderBy(F.desc_nulls_last("_raw_map"), F.asc("n_neighbors"))
     return joined.select(
         "n_neighbors", "map_at_12", "ndcg_at_12", "precision_at_12", "recall_at_12", "coverage_pct", "cold_start",
-        (F.col("n_neighbors") == best.select(F.col("_b.n_neighbors")).scalar()).alias("is_best"),
+        (F.row_number().over(best_first) == 1).alias("is_best"),
     )

@@ -35,10 +35,17 @@ RAW_TABLES = ("customers", "articles", "transactions_train")
 
 
 def write_etl_outputs(clean: cleaning.CleanTables, out_dir: str) -> None:
-    """Publish the three clean tables of the ETL stage."""
-    write_table(clean.customers, f"{out_dir}/customers_clean")
-    write_table(clean.articles, f"{out_dir}/articles_clean")
+    """Publish the three clean tables of the ETL stage.
+
+    The clean sales are written first; the kept customers and articles are
+    then the register and catalogue rows found in the stored sales (which
+    hold cohort customers only), so the sampling runs once.
+    """
     write_table(clean.sales, f"{out_dir}/transactions_sample")
+    sales = clean.sales.sparkSession.read.parquet(f"{out_dir}/transactions_sample")
+    customers, articles = cleaning.enforce_consistency(sales, clean.register, clean.catalogue)
+    write_table(customers, f"{out_dir}/customers_clean")
+    write_table(articles, f"{out_dir}/articles_clean")
 
 
 def write_split_outputs(pipe: RetailPipeline, out_dir: str) -> None:

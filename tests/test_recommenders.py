@@ -126,3 +126,25 @@ def test_metrics_worked_example(spark):
     assert (u.hit, u.has_prediction, v.hit, v.has_prediction, v.average_precision) == (True, True, False, False, 0.0)
     board = metrics.leaderboard(metrics.customer_metrics({"m": recs}, test, 12), ["m"]).collect()[0]
     assert board.cold_start == 1 and board.coverage_pct == 50.0
+
+
+def test_generation_popularity_matches_counting_by_hand(spark):
+    from collections import Counter
+
+    from vitrina.operators.features import generation_popularity
+
+    # made-up sales: one customer holds most rows, one customer has no generation
+    rows = [("hot", f"a{i % 3}") for i in range(50)] + [("c1", "a1"), ("c1", "a4"), ("c2", "a4"), ("nogen", "a5")]
+    window = spark.createDataFrame(rows, "customer_id string, article_id string")
+    segments = spark.createDataFrame(
+        [("hot", "Gen Z"), ("c1", "Gen Z"), ("c2", "Seniors"), ("nogen", None)], "customer_id string, age_group string"
+    )
+    got = {(r.age_group, r.article_id): (r.purchase_count, r.rank_in_generation) for r in generation_popularity(window, segments, ("Gen Z", "Seniors")).collect()}
+    labels = {"hot": "Gen Z", "c1": "Gen Z", "c2": "Seniors"}
+    counts = Counter((labels[c], a) for c, a in rows if c in labels)
+    articles = sorted({a for _, a in rows})
+    for label in ("Gen Z", "Seniors"):
+        order = sorted(articles, key=lambda a: (-counts[(label, a)], a))
+        for rank, a in enumerate(order, start=1):
+            assert got[(label, a)] == (counts[(label, a)], rank)
+    assert len(got) == 2 * len(articles)

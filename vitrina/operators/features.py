@@ -123,17 +123,19 @@ def generation_popularity(window: DataFrame, segments: DataFrame, labels=GENERAT
 
     The grid is dense: each label gets every article of the window, zero counts
     included, built by exploding the label list on the distinct articles (no
-    cross join). Rank is by count descending, then article ID. Each rank window
-    holds one label's articles, which the catalogue bounds.
+    cross join). Sales are first counted per (customer, article), so a customer
+    with a huge share of the rows reaches the join on customer_id as at most one
+    row per article. Rank is by count descending, then article ID. Each rank
+    window holds one label's articles, which the catalogue bounds.
     """
     articles = window.select("article_id").distinct()
     grid = articles.select("article_id", F.explode(F.array(*[F.lit(x) for x in labels])).alias("age_group"))
     labelled = segments.where(F.col("age_group").isNotNull()).select("customer_id", "age_group")
+    per_buyer = window.groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = (
-        window.select("customer_id", "article_id")
-        .join(labelled, "customer_id")
+        per_buyer.join(labelled, "customer_id")
         .groupBy("age_group", "article_id")
-        .agg(F.count(F.lit(1)).alias("purchase_count"))
+        .agg(F.sum("_n").cast("long").alias("purchase_count"))
     )
     dense = grid.join(counts, ["age_group", "article_id"], "left").select(
         "age_group", "article_id", F.coalesce("purchase_count", F.lit(0).cast("long")).alias("purchase_count")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.operators.scale import top_k_per_group
+from vitrina.operators.scale import salted_join, top_k_per_group
 
 UNKNOWN_NAME = "Producto desconocido"
 UNKNOWN_VALUE = "N/A"
@@ -62,16 +62,20 @@ def enrich_recommendations(recs: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def lookup_recommendations(requests: DataFrame, recs: DataFrame, catalogue: DataFrame) -> DataFrame:
+def lookup_recommendations(
+    requests: DataFrame, recs: DataFrame, catalogue: DataFrame, rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Answer each request with its customer's ranked, described items.
 
     IDs match exactly (case and spaces count). A repeated request gets its own
-    rows; requests for customers without recommendations get none.
+    rows; requests for customers without recommendations get none. A customer
+    asked for very often (the store's guest card) is a hot key, so its
+    requests are spread over several tasks by ``salted_join``.
     """
     enriched = enrich_recommendations(recs, catalogue)
-    return requests.select("request_id", "customer_id").join(enriched, "customer_id").select(
-        "request_id", "customer_id", "rank", "article_id", "name", "category", "color"
-    )
+    asked = requests.select("request_id", "customer_id")
+    answered = salted_join(asked, enriched, ["customer_id"], F.xxhash64("request_id"), rows_per_task)
+    return answered.select("request_id", "customer_id", "rank", "article_id", "name", "category", "color")
 
 
 def unmatched_requests(requests: DataFrame, recs: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ marker is redone whole, one with it is only read back. Later stages always
 read the stored tables of earlier ones, which cuts the lineage (a lost
 executor recomputes at most one stage) and keeps every plan short.
 
-A stage folder is named by the parameters that stage depends on and by a
-fingerprint of the raw inputs (size and modification time), so new input
-data or other parameters never reuse stale tables. A failing stage is retried
+A stage folder is named by the parameters that stage depends on, by a
+fingerprint of the raw inputs (size and modification time) and by the library
+version, so new input data, other parameters or a new release never reuse
+stale tables. A failing stage is retried
 once before the error is raised.
 """
 
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrina import __version__
 from vitrina.operators import cleaning, features, metrics
 from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
 from vitrina.sources.files import _fs_path, dataset_root, path_exists, write_marker, write_metrics_csv, write_table
@@ -150,7 +152,7 @@ class StoredPipeline:
     def __init__(self, spark: SparkSession, data_dir: str, config: PipelineConfig | None = None, retries: int = 1):
         self.spark = spark
         self.pipe = RetailPipeline(RawTables.load(spark, data_dir), config)
-        self.root = f"{dataset_root(spark, data_dir)}/stages-{input_fingerprint(spark, data_dir)}"
+        self.root = f"{dataset_root(spark, data_dir)}/stages-{input_fingerprint(spark, data_dir)}-v{__version__}"
         self.retries = retries
         self.ran: list[str] = []
         self._ready: dict[str, str] = {}

@@ -358,8 +358,9 @@ def bootstrap_mean_interval(
     Uses the Poisson bootstrap: every row is drawn Poisson(1) times in each
     replicate, so a distinct (group, value) with c rows is drawn Poisson(c)
     times. Rows are first reduced to distinct values with counts; a pandas
-    function then draws the replicate weights per distinct value (seeded by
-    the value, so results do not depend on batching) and emits per-batch
+    function then draws the weights of a whole Arrow batch at once (one
+    values-by-replicates matrix per group, seeded by the batch's values, so a
+    rerun over the same input draws the same weights) and emits per-batch
     partial sums, which Spark adds up per group and replicate.
     """
     counts = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, value).agg(
@@ -371,17 +372,17 @@ def bootstrap_mean_interval(
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-            for g, v, c, s in zip(pdf["g"], pdf["v"], pdf["_c"], pdf["_seed"]):
-                rng = np.random.default_rng(int(s) & 0xFFFFFFFFFFFFFFFF)
-                w = rng.poisson(float(c), replicates).astype(np.float64)
-                sw, swx = sums.get(g, (np.zeros(replicates), np.zeros(replicates)))
-                sums[g] = (sw + w, swx + w * v)
-            for g, (sw, swx) in sums.items():
+            for g, part in pdf.groupby("g", sort=False):
+                seeds = part["_seed"].to_numpy(dtype=np.int64).view(np.uint64)
+                rng = np.random.default_rng(int(np.bitwise_xor.reduce(seeds)))
+                weights = rng.poisson(part["_c"].to_numpy(dtype=np.float64)[:, None], (len(part), replicates))
+                sw = weights.sum(axis=0, dtype=np.float64)
+                swx = part["v"].to_numpy(dtype=np.float64) @ weights
                 yield pd.DataFrame({"g": g, "replicate": np.arange(replicates, dtype=np.int32), "sw": sw, "swx": swx})
 
     partial = keyed.mapInPandas(draw, "g string, replicate int, sw double, swx double")
-    means = partial.groupBy("g", "replicate").agg((F.sum("swx") / F.sum("sw")).alias("_mean"))
+    # a replicate that draws no row at all has no mean and is left out
+    means = partial.groupBy("g", "replicate").agg(F.try_divide(F.sum("swx"), F.sum("sw")).alias("_mean"))
     tail = (1.0 - level) / 2.0
     bounds = means.groupBy("g").agg(F.percentile("_mean", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_b"))
     stats = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("g")).agg(

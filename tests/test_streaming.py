@@ -69,3 +69,12 @@ def test_replayed_batch_merges_into_the_same_older_version(spark, scratch):
     table.merge(batch, 1, stream_interactions.upsert_counts)
     assert [tuple(r) for r in table.read(spark).collect()] == [("c", "a", 4)]
     assert table.read(spark).select(F.sum("interaction_count")).first()[0] == 4
+
+
+def test_streamed_lookups_equal_the_batch_lookup(spark, small_dir):
+    from vitrina.plans import model_jobs, stream_jobs
+
+    streamed = stream_jobs.streaming_request_lookup(spark, small_dir)
+    batch = model_jobs.recommendation_lookup_job(spark, small_dir)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+    assert streamed.groupBy("request_id", "rank").count().where("count > 1").count() == 0

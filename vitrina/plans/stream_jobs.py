@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrina import __version__
 from vitrina.operators import cleaning
 from vitrina.plans import model_jobs
 from vitrina.sources.files import dataset_root
@@ -19,7 +20,8 @@ from vitrina.streaming.sources import stream_table
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/streams/{name}"
+    """Checkpoint and output folder of one stream; a new release starts fresh ones."""
+    return f"{dataset_root(spark, data_dir)}/streams-v{__version__}/{name}"
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str, max_delay_days: int = 45) -> DataFrame:

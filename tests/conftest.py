@@ -19,10 +19,9 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
+        .config("spark.checkpoint.dir", f"{work}/checkpoints")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{work}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,15 +1,13 @@
 """CSV and Parquet sources and sinks, and the storage layout of written tables.
 
 Written tables live under one work root taken from the session: the shared
-folder named by ``spark.checkpoint.dir``. Only when that is unset does the
-library fall back to a folder under the SQL warehouse, and it then registers
-that folder as the checkpoint directory too.
+folder named by ``spark.checkpoint.dir``. Only a local session may leave that
+unset; its tables then go to a folder under the SQL warehouse.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +88,18 @@ def write_metrics_csv(metrics: DataFrame, path: str, scale: int = 5) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for written tables and checkpoints, from the session."""
+    """Shared folder for written tables and checkpoints, the same for every call and session.
+
+    It is the folder named by ``spark.checkpoint.dir``. Without that setting a
+    local session uses a folder under its SQL warehouse; on a cluster, where
+    executors may not share the warehouse's disk, the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_vitrina_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_vitrina_checkpoints"
 
 
 RUN_NAME_CONF = "vitrina.runName"
@@ -111,8 +111,9 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     Setting ``vitrina.runName`` on the session gives a run its own folder, so
     stored stages and stream checkpoints of other runs are not reused.
     """
-    name = os.path.basename(os.path.normpath(data_dir)) or "data"
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    place = qualified(spark, data_dir)
+    name = place.rpartition("/")[2] or "data"
+    tag = hashlib.sha1(place.encode()).hexdigest()[:10]
     run = spark.conf.get(RUN_NAME_CONF, "") or ""
     run_dir = f"runs/{run}/" if run else ""
     return f"{work_root(spark)}/vitrina/{run_dir}{name}-{tag}"
@@ -124,6 +125,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, wherever the session was started."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

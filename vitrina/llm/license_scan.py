@@ -153,7 +153,7 @@ unlicense | unlicense | unlicense
 
 #: label, keyword, wording taken from the licence text or its usual notice.
 WORDINGS = r"""
-mit | sublicense | permission is hereby granted free of charge to any person obtaining a copy
+mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy
 isc | purpose | permission to use copy modify and or distribute this software for any purpose with or without fee
 bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 bsd-3-clause | endorse | may be used to endorse or promote products derived from this software without specific prior

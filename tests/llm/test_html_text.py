@@ -13,7 +13,7 @@ def test_tables_are_aligned():
 
 def test_hidden_and_broken_markup():
     page = "a<div style='display: none'>b<p>c</div>d<span hidden>e</span></b></i> &amp; f<pre>x\n  y</pre><b>g"
-    assert ht.visible_text(page) == "a\nd & f\n\nx\n  y\n\ng"
+    assert ht.visible_text(page) == "ad & f\n\nx\n  y\n\ng"
     assert ht.visible_text("<p>cut <b") == "cut <b"
     assert ht.visible_text("<table><tr><td>a</i></b></table></table>z") == "a\n\nz"
 

@@ -101,7 +101,7 @@ def max_sketch_distance(similarity: float) -> float:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the set, NULL for an empty one), band keys and sketch."""
+    """doc_id, text_hash, n_shingles, node (hash of the set, NULL for an empty one), band keys and sketch."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +123,19 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 packed = np.concatenate([[0], np.cumsum(has * (SKETCH_BITS // 8))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(texts.first_row, len(texts)), pa.array(sizes), pa.array(nodes, mask=~has),
+                        *[batch.column(i).slice(texts.first_row, len(texts)) for i in (0, 2)],
+                        pa.array(sizes), pa.array(nodes, mask=~has),
                         pa.ListArray.from_arrays(bounds, pa.array([] if keys is None else keys.ravel(), pa.int64())),
                         pa.Array.from_buffers(
                             pa.binary(), len(texts),
                             [None, pa.py_buffer(packed), pa.py_buffer(b"" if sketches is None else sketches.tobytes())],
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "node", "bands", "sketch"],
+                    names=["doc_id", "text_hash", "n_shingles", "node", "bands", "sketch"],
                 )
 
-    schema = f"doc_id {kind}, n_shingles long, node long, bands array<long>, sketch binary"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    schema = f"doc_id {kind}, text_hash long, n_shingles long, node long, bands array<long>, sketch binary"
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(sign, schema)
 
 
 def similar_in_buckets(members: DataFrame, max_distance: float) -> DataFrame:
@@ -252,7 +253,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, margin: float = 0.12) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest linked ID) of every row of (doc_id, text).
+    """doc_id, text_hash, n_shingles and component_id (the smallest linked ID) of every row of (doc_id, text).
 
     ``margin`` is how far below the threshold a sketch may estimate a pair that is still confirmed.
     """
@@ -269,18 +270,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ma
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = placed.join(least, "component").select("node", "component_id")
     return signed.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ID is the smallest of their group; rows without an ID stay."""
+    """The rows of ``docs`` whose ID is the smallest of their group, repeated rows once; rows without an ID stay."""
     groups = near_duplicate_groups(docs, width, percent)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = groups.where("doc_id <> component_id").select("doc_id", "text_hash").distinct().alias("g")
+    same = (F.col("d.doc_id") == F.col("g.doc_id")) & (F.xxhash64("d.text") == F.col("g.text_hash"))
+    return docs.alias("d").join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs, and which one of each to keep."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents", "doc_id", "text"), width=2, percent=80)
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -270,6 +270,13 @@ def document_verdicts(spark: SparkSession, docs: DataFrame, labels: DataFrame) -
     return judge(statistics, fit_rules(statistics, labels))
 
 
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the base rule and the rules learned from ``labels``."""
+    rules = fit_rules(text_statistics(docs), labels)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return judge(text_statistics(whole, keep=("document",)), rules).where("kept").select("document.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep for training: one row per document with its statistics and verdict."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")

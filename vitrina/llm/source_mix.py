@@ -117,14 +117,14 @@ def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken."""
     copies = (
         mix_sources(docs, **options).where("copies > 0")
-        .groupBy("doc_id", "text_hash", "source").agg(F.max("copies").alias("_copies"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), "_copies")
+        .groupBy("doc_id", "text_hash", "source").agg(F.max("copies").alias("copies"))
     )
     same = (
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-        & F.col("source").eqNullSafe(F.col("_source"))
+        F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash"))
+        & F.col("d.source").eqNullSafe(F.col("c.source"))
     )
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    each = F.explode(F.sequence(F.lit(1), F.col("c.copies")))
+    return docs.alias("d").join(copies.alias("c"), same).select(F.struct("d.*").alias("d"), each).select("d.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

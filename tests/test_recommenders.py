@@ -148,3 +148,10 @@ def test_generation_popularity_matches_counting_by_hand(spark):
         for rank, a in enumerate(order, start=1):
             assert got[(label, a)] == (counts[(label, a)], rank)
     assert len(got) == 2 * len(articles)
+
+
+def test_similarity_of_very_large_counts(spark):
+    many = 2_000_000_000
+    matrix = spark.createDataFrame([("a", "1", many), ("b", "1", many), ("c", "1", 1)], "customer_id string, article_id string, interaction_count long")
+    got = collaborative.user_similarity(matrix, matrix.where("customer_id = 'a'")).collect()
+    assert {r.neighbor_id: r.similarity for r in got} == {"b": 1.0, "c": 1.0}

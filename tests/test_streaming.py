@@ -25,7 +25,8 @@ def _batches():
     # the newest day of the first file is DAY + 59; these baskets arrive exactly 45 and 20 days late
     late = [(DAY + datetime.timedelta(days=14), "c9", "0000000002", 0.03, 2)] * 3
     early_again = [(DAY + datetime.timedelta(days=39), "c1", "1", None, 1), (DAY + datetime.timedelta(days=59), "c1", "1", 0.02, 2)]
-    return [on_time, late, early_again]
+    very_late = [(DAY, "c4", "1", 0.02, 1)] * 2  # older than all days seen in the two files before it
+    return [on_time, late, early_again, very_late]
 
 
 def test_daily_sales_stream_counts_late_rows_once_across_restarts(spark, scratch):

@@ -8,4 +8,4 @@ two, scores them with MAP, NDCG, precision and recall, and reports data
 quality and sales analytics.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

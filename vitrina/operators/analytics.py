@@ -349,7 +349,7 @@ def bootstrap_mean_interval(
     df: DataFrame,
     group: str,
     value: str = "price",
-    replicates: int = 1000,
+    replicates: int = 5000,
     seed: int = 42,
     level: float = 0.95,
 ) -> DataFrame:
@@ -358,10 +358,9 @@ def bootstrap_mean_interval(
     Uses the Poisson bootstrap: every row is drawn Poisson(1) times in each
     replicate, so a distinct (group, value) with c rows is drawn Poisson(c)
     times. Rows are first reduced to distinct values with counts; a pandas
-    function then draws the weights of a whole Arrow batch at once (one
-    values-by-replicates matrix per group, seeded by the batch's values, so a
-    rerun over the same input draws the same weights) and emits per-batch
-    partial sums, which Spark adds up per group and replicate.
+    function then draws the weights of each value, seeded by the value itself,
+    so the result doesn't depend on how rows are partitioned, and emits partial
+    sums per Arrow batch, which Spark adds up per group and replicate.
     """
     counts = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, value).agg(
         F.count(F.lit(1)).alias("_c")
@@ -373,11 +372,11 @@ def bootstrap_mean_interval(
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for g, part in pdf.groupby("g", sort=False):
-                seeds = part["_seed"].to_numpy(dtype=np.int64).view(np.uint64)
-                rng = np.random.default_rng(int(np.bitwise_xor.reduce(seeds)))
-                weights = rng.poisson(part["_c"].to_numpy(dtype=np.float64)[:, None], (len(part), replicates))
-                sw = weights.sum(axis=0, dtype=np.float64)
-                swx = part["v"].to_numpy(dtype=np.float64) @ weights
+                sw, swx = np.zeros(replicates), np.zeros(replicates)
+                for v, c, own_seed in zip(part["v"], part["_c"], part["_seed"], strict=True):
+                    weights = np.random.default_rng(own_seed & (2**64 - 1)).poisson(c, replicates)
+                    sw += weights
+                    swx += v * weights
                 yield pd.DataFrame({"g": g, "replicate": np.arange(replicates, dtype=np.int32), "sw": sw, "swx": swx})
 
     partial = keyed.mapInPandas(draw, "g string, replicate int, sw double, swx double")

@@ -52,7 +52,7 @@ def similarity_weights(matrix: DataFrame, targets: DataFrame, rows_per_task: int
         .groupBy("target_id", "neighbor_id", "_squ", "_sqv")
         .agg(F.sum(F.col("_nu") * F.col("_nv")).alias("_dot"))
     )
-    cosine = F.col("_dot") / F.sqrt(F.col("_squ") * F.col("_sqv"))
+    cosine = F.col("_dot") / F.sqrt(F.col("_squ").cast("double") * F.col("_sqv"))
     return dots.select("target_id", "neighbor_id", F.floor(cosine * F.lit(SCALE) + F.lit(0.5)).cast("long").alias("w"))
 
 

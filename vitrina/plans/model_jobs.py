@@ -83,7 +83,7 @@ def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...
     """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12.
 
     The lists of all grid values come from one neighbour ranking and are
-    stored, then scored once; the leaderboard and the unrounded MAP used to
+    stored, then scored once; the leaderboard and the MAP used to
     pick the best count are both read from the stored per-customer metrics.
     """
     pipe, _ = stored_pipeline(spark, data_dir, "features")
@@ -96,7 +96,7 @@ def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...
     write_table(metrics.customer_metrics(models, pipe.test, c.k), f"{root}/grid_customer_metrics")
     per_customer = spark.read.parquet(f"{root}/grid_customer_metrics")
     board = metrics.leaderboard(per_customer, list(models))
-    raw_map = metrics.model_evaluation(per_customer, list(models)).select("model", F.col("map_at_12").alias("_raw_map"))
+    raw_map = metrics.model_evaluation(per_customer, list(models)).select("model", F.round("map_at_12", 12).alias("_raw_map"))
     joined = board.join(raw_map, "model").withColumn("n_neighbors", F.col("model").cast("int"))
     best_first = Window.orderBy(F.desc_nulls_last("_raw_map"), F.asc("n_neighbors"))
     return joined.select(

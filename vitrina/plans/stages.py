@@ -138,12 +138,15 @@ STAGES: dict[str, Stage] = {
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Size and modification time of each raw table, hashed."""
+    """Path, size and modification time of every file of the raw tables, hashed."""
     parts = []
     for name in RAW_TABLES:
         fs, p = _fs_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
-        parts.append(f"{name}:{fs.getContentSummary(p).getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:10]
 
 
 class StoredPipeline:
@@ -175,15 +178,18 @@ class StoredPipeline:
     def done(self, stage: str) -> bool:
         return path_exists(self.spark, f"{self.folder(stage)}/{STAGE_MARKER}")
 
-    def ensure(self, stage: str) -> str:
-        """Make ``stage`` and everything it needs available; return its folder."""
+    def ensure(self, stage: str, rewrite: bool = False) -> str:
+        """Make ``stage`` and everything it needs available; return its folder.
+
+        ``rewrite`` writes the stage again even if an earlier run completed it.
+        """
         if stage in self._ready:
             return self._ready[stage]
         spec = STAGES[stage]
         for need in spec.needs:
             self.ensure(need)
         out = self.folder(stage)
-        if not self.done(stage):
+        if rewrite or not self.done(stage):
             for attempt in range(self.retries + 1):
                 try:
                     spec.write(self.pipe, out)
@@ -200,9 +206,12 @@ class StoredPipeline:
 
 
 def stored_pipeline(
-    spark: SparkSession, data_dir: str, through: str, config: PipelineConfig | None = None
+    spark: SparkSession, data_dir: str, through: str, config: PipelineConfig | None = None, rewrite: bool = False
 ) -> tuple[RetailPipeline, str]:
-    """A pipeline whose stages up to ``through`` are stored tables; also the stage folder."""
+    """A pipeline whose stages up to ``through`` are stored tables; also the stage folder.
+
+    ``rewrite`` overwrites the last of them.
+    """
     stored = StoredPipeline(spark, data_dir, config)
-    out = stored.ensure(through)
+    out = stored.ensure(through, rewrite)
     return stored.pipe, out

@@ -24,11 +24,11 @@ def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_root(spark, data_dir)}/streams-v{__version__}/{name}"
 
 
-def streaming_daily_sales(spark: SparkSession, data_dir: str, max_delay_days: int = 45) -> DataFrame:
+def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per day, maintained while the sales log streams in with late rows."""
     root = _stream_root(spark, data_dir, "daily_sales")
     sales = stream_table(spark, data_dir, "transactions_train")
-    daily_sales.run(sales, f"{root}/log", f"{root}/checkpoint", max_delay_days)
+    daily_sales.run(sales, f"{root}/log", f"{root}/checkpoint")
     return daily_sales.result(spark, f"{root}/log")
 
 

@@ -2,9 +2,9 @@
 
 A stateful count per day runs in update mode: each micro-batch emits the new
 running total of every day it touched, and the batch log keeps them; the
-newest total per day is the answer. The watermark only bounds the state: a
-day's count is evicted once no row can still arrive for it, and rows up to
-``max_delay_days`` late still count in their own day.
+newest total per day is the answer. There is no watermark: the state holds one
+row per day, and files may arrive in any order, so every row counts in its own
+day however late it comes.
 """
 
 from __future__ import annotations
@@ -17,22 +17,16 @@ from vitrina.streaming.sinks import BatchLog
 DAILY_SCHEMA = "t_dat date, sales bigint"
 
 
-def daily_totals(sales: DataFrame, max_delay_days: int = 45) -> DataFrame:
-    """Running units sold per ``t_dat``, state kept for ``max_delay_days`` plus one day."""
-    return (
-        sales.select(F.col("t_dat").cast("timestamp").alias("day_start"))
-        .withWatermark("day_start", f"{max_delay_days + 1} days")
-        .groupBy("day_start")
-        .agg(F.count(F.lit(1)).alias("sales"))
-        .select(F.to_date("day_start").alias("t_dat"), "sales")
-    )
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """Running units sold per ``t_dat``."""
+    return sales.groupBy("t_dat").agg(F.count(F.lit(1)).alias("sales"))
 
 
-def run(sales: DataFrame, log_root: str, checkpoint: str, max_delay_days: int = 45) -> None:
+def run(sales: DataFrame, log_root: str, checkpoint: str) -> None:
     """Drain the stream into the batch log and stop when no input is left."""
     log = BatchLog(log_root)
     query = (
-        daily_totals(sales, max_delay_days)
+        daily_totals(sales)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
         .option("checkpointLocation", checkpoint)

@@ -54,3 +54,13 @@ def test_stage_failing_twice_fails_the_run(spark, small_dir, monkeypatch):
     monkeypatch.setitem(stages.STAGES, "etl", stages.Stage(original.needs, original.params, broken, original.load))
     with pytest.raises(RuntimeError, match="disk full"):
         StoredPipeline(spark, small_dir, PipelineConfig(seed=12)).ensure("etl")
+
+
+def test_chain_gives_the_same_leaderboard_from_csv(spark, small_dir, scratch):
+    raw = f"{scratch}/raw"
+    for name in ("customers", "articles", "transactions_train"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.write.option("header", True).option("escape", '"').csv(f"{raw}/{name}.csv")
+    config = PipelineConfig(seed=7)
+    expected = evaluation_jobs.evaluation_job(spark, small_dir, config).collect()
+    assert sorted(evaluation_jobs.evaluation_job(spark, raw, config).collect()) == sorted(expected)

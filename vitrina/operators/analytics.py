@@ -45,6 +45,21 @@ def enrich_sales(sales: DataFrame, catalogue: DataFrame, register: DataFrame) ->
     )
 
 
+def monthly_units(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Units sold per article and month with the article's attributes; ``t_dat`` is the first of the month.
+
+    Sales are counted before the catalogue is joined, so the join reads at
+    most one row per article and month.
+    """
+    units = sales.groupBy(F.trunc("t_dat", "MM").alias("t_dat"), "article_id").agg(F.count(F.lit(1)).alias("units"))
+    return units.join(catalogue.select("article_id", *ARTICLE_ATTRIBUTES), "article_id", "left")
+
+
+def _units(df: DataFrame) -> F.Column:
+    """Units sold in a group: the sum of ``units``, or the rows where each row is one unit."""
+    return F.sum("units") if "units" in df.columns else F.count(F.lit(1))
+
+
 def calendar_columns(sales: DataFrame) -> DataFrame:
     """Year, month, year-month, weekday name and southern-hemisphere season."""
     month = F.month("t_dat")
@@ -156,8 +171,8 @@ def catalog_top_values(catalogue: DataFrame, attributes: Sequence[str] = ("produ
 
 
 def top_names(df: DataFrame, n: int, group: Sequence[str] = (), name_col: str = "prod_name", count_col: str = "sales") -> DataFrame:
-    """The ``n`` names with most rows per group, ties by name; NULL names are left out."""
-    counts = df.where(F.col(name_col).isNotNull()).groupBy(*group, name_col).agg(F.count(F.lit(1)).alias(count_col))
+    """The ``n`` names with most units per group, ties by name; NULL names are left out."""
+    counts = df.where(F.col(name_col).isNotNull()).groupBy(*group, name_col).agg(_units(df).alias(count_col))
     ranked = top_k_per_group(counts, list(group), [F.desc(count_col), F.asc(name_col)], n)
     return ranked.select(*group, F.col("rank").cast("int").alias("rank"), name_col, count_col)
 
@@ -279,8 +294,8 @@ def season_top_products(named_sales: DataFrame, season: str = "Winter", n: int =
 
 def year_season_top_products(named_sales: DataFrame, n: int = 10) -> DataFrame:
     """Best sellers per calendar year and season with the period's total units."""
-    keyed = named_sales.select(F.year("t_dat").cast("int").alias("year"), season_name(F.month("t_dat")).alias("season"), "prod_name")
-    totals = keyed.groupBy("year", "season").agg(F.count(F.lit(1)).alias("total_sales"))
+    keyed = named_sales.withColumns({"year": F.year("t_dat").cast("int"), "season": season_name(F.month("t_dat"))})
+    totals = keyed.groupBy("year", "season").agg(_units(keyed).alias("total_sales"))
     top = top_names(keyed, n, ["year", "season"])
     return top.join(totals, ["year", "season"]).select("year", "season", "rank", "prod_name", "sales", "total_sales")
 
@@ -301,7 +316,7 @@ def generation_top_products(enriched: DataFrame, n: int = 5) -> DataFrame:
 
 
 def sales_by_index_group(enriched: DataFrame) -> DataFrame:
-    counts = enriched.where(F.col("index_group_name").isNotNull()).groupBy("index_group_name").agg(F.count(F.lit(1)).alias("sales"))
+    counts = enriched.where(F.col("index_group_name").isNotNull()).groupBy("index_group_name").agg(_units(enriched).alias("sales"))
     order = Window.orderBy(F.desc("sales"), F.asc("index_group_name"))
     return counts.select(F.row_number().over(order).cast("int").alias("rank"), "index_group_name", "sales")
 
@@ -309,7 +324,7 @@ def sales_by_index_group(enriched: DataFrame) -> DataFrame:
 def colour_share_by_group(enriched: DataFrame, groups: Sequence[str] = ("ladieswear", "menswear"), n: int = 10) -> DataFrame:
     """Colour shares of each group's units, for the ``n`` colours most sold across the groups."""
     chosen = enriched.where(F.col("index_group_name").isin(*groups))
-    counts = chosen.groupBy("index_group_name", "colour_group_name").agg(F.count(F.lit(1)).alias("rows"))
+    counts = chosen.groupBy("index_group_name", "colour_group_name").agg(_units(chosen).alias("rows"))
     counts = counts.withColumn("pct", F.lit(100.0) * F.col("rows") / F.sum("rows").over(Window.partitionBy("index_group_name")))
     colour_totals = counts.groupBy("colour_group_name").agg(F.sum("rows").alias("_total"))
     top_colours = top_k_per_group(colour_totals, [], [F.desc("_total"), F.asc("colour_group_name")], n).select("colour_group_name")

@@ -16,7 +16,7 @@ from vitrina.operators import analytics, cleaning
 from vitrina.plans.etl_jobs import CLEAN_ARTICLES_SQL, CLEAN_SALES_CTE, _padded_sql
 from vitrina.plans.pipeline import PipelineConfig
 from vitrina.plans.stages import stored_pipeline
-from vitrina.sources.files import dataset_root, write_table
+from vitrina.sources.files import run_folder, write_table
 from vitrina.sources.tables import RawTables
 
 
@@ -37,8 +37,8 @@ class SalesStudy:
         return analytics.enrich_sales(self.clean.sales, self.clean.catalogue, self.clean.register)
 
     @property
-    def named(self) -> DataFrame:
-        return self.enriched.select("t_dat", "prod_name")
+    def monthly(self) -> DataFrame:
+        return analytics.monthly_units(self.clean.sales, self.clean.catalogue)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def catalog_top_values(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Best-selling product names."""
-    return analytics.top_names(SalesStudy(spark, data_dir).named, n)
+    return analytics.top_names(SalesStudy(spark, data_dir).monthly, n)
 
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +166,12 @@ def purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_top_products(spark: SparkSession, data_dir: str, season: str = "Winter", n: int = 10) -> DataFrame:
     """Best-selling names of one season across years."""
-    return analytics.season_top_products(SalesStudy(spark, data_dir).named, season, n)
+    return analytics.season_top_products(SalesStudy(spark, data_dir).monthly, season, n)
 
 
 def year_season_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Best-selling names and total units per calendar year and season."""
-    return analytics.year_season_top_products(SalesStudy(spark, data_dir).named, n)
+    return analytics.year_season_top_products(SalesStudy(spark, data_dir).monthly, n)
 
 
 def seasonal_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,12 +191,12 @@ def generation_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> D
 
 def sales_by_index_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per index group, highest first."""
-    return analytics.sales_by_index_group(SalesStudy(spark, data_dir).enriched)
+    return analytics.sales_by_index_group(SalesStudy(spark, data_dir).monthly)
 
 
 def colour_share_by_gender(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Colour shares of ladieswear and menswear units for the top colours."""
-    return analytics.colour_share_by_group(SalesStudy(spark, data_dir).enriched, ("ladieswear", "menswear"), n)
+    return analytics.colour_share_by_group(SalesStudy(spark, data_dir).monthly, ("ladieswear", "menswear"), n)
 
 
 def colour_share_by_generation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -233,22 +233,22 @@ def sales_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     each written table with its row count.
     """
     study = SalesStudy(spark, data_dir)
-    root = f"{dataset_root(spark, data_dir)}/insights"
+    root = run_folder(spark, data_dir, "insights")
     write_table(study.enriched, f"{root}/enriched_sales")
     enriched = spark.read.parquet(f"{root}/enriched_sales")
     sales = enriched.select("t_dat", "customer_id", "article_id", "price", "sales_channel_id")
-    named = enriched.select("t_dat", "prod_name")
+    monthly = analytics.monthly_units(sales, study.clean.catalogue)
     tables = {
         "seasonal_price": analytics.seasonal_price(sales),
-        "year_season_top_products": analytics.year_season_top_products(named),
+        "year_season_top_products": analytics.year_season_top_products(monthly),
         "price_season_correlation": analytics.price_season_correlation(sales),
         "spend_by_generation": analytics.spend_by_generation(enriched),
         "generation_top_products": analytics.generation_top_products(enriched),
         "channel_share": analytics.channel_share(sales),
-        "colour_share_by_gender": analytics.colour_share_by_group(enriched),
+        "colour_share_by_gender": analytics.colour_share_by_group(monthly),
         "colour_share_by_generation": analytics.colour_share_by_generation(enriched),
-        "top_products": analytics.top_names(named, 10),
-        "sales_by_index_group": analytics.sales_by_index_group(enriched),
+        "top_products": analytics.top_names(monthly, 10),
+        "sales_by_index_group": analytics.sales_by_index_group(monthly),
         "average_ticket": analytics.average_ticket(sales),
         "correlation_matrix": analytics.correlation_matrix(enriched),
     }

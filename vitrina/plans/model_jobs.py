@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import cleaning, collaborative, hybrid, metrics
 from vitrina.plans.pipeline import PipelineConfig
 from vitrina.plans.stages import stored_pipeline
-from vitrina.sources.files import dataset_root, write_table
+from vitrina.sources.files import run_folder, write_table
 from vitrina.sources.tables import read_requests
 
 TUNING_GRID = (20, 50, 100, 200, 300)
@@ -69,7 +69,7 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer logged look-ups with ranked, described hybrid items; list unmatched requests."""
     pipe, _ = stored_pipeline(spark, data_dir, "hybrid")
-    root = f"{dataset_root(spark, data_dir)}/lookup"
+    root = run_folder(spark, data_dir, "lookup")
     recs = pipe.hybrid
     catalogue = cleaning.clean_articles(pipe.raw.articles)
     requests = read_requests(spark, data_dir)
@@ -88,7 +88,7 @@ def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...
     """
     pipe, _ = stored_pipeline(spark, data_dir, "features")
     c = pipe.config
-    root = f"{dataset_root(spark, data_dir)}/tuning"
+    root = run_folder(spark, data_dir, "tuning")
     lists = collaborative.recommend_collaborative_grid(pipe.interactions, pipe.targets, grid, c.k, c.rows_per_task)
     write_table(lists, f"{root}/grid_lists")
     lists = spark.read.parquet(f"{root}/grid_lists")

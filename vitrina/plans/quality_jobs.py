@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import pad_article_id
 from vitrina.operators import quality
-from vitrina.sources.files import dataset_root, write_table
+from vitrina.sources.files import run_folder, write_table
 from vitrina.plans.etl_jobs import _padded_sql
 from vitrina.sources.tables import TABLE_COLUMNS, RawTables, read_requests
 
@@ -23,7 +23,7 @@ def _tables(spark: SparkSession, data_dir: str, with_requests: bool) -> dict[str
 def data_quality_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, NULLs, duplicates, orphans, prices and ages as long audit rows; written."""
     raw = RawTables.load(spark, data_dir)
-    out = f"{dataset_root(spark, data_dir)}/audit"
+    out = run_folder(spark, data_dir, "audit")
     write_table(quality.audit(raw.customers, raw.articles, raw.transactions), out)
     return spark.read.parquet(out)
 

@@ -28,7 +28,7 @@ from vitrina import __version__
 from vitrina.operators import cleaning, features, metrics
 from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
 from vitrina.sources.files import _fs_path, dataset_root, path_exists, write_marker, write_metrics_csv, write_table
-from vitrina.sources.tables import RawTables
+from vitrina.sources.tables import RawTables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -141,7 +141,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Path, size and modification time of every file of the raw tables, hashed."""
     parts = []
     for name in RAW_TABLES:
-        fs, p = _fs_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs, p = _fs_path(spark, table_path(spark, data_dir, name))
         files = fs.listFiles(p, True)
         while files.hasNext():
             f = files.next()

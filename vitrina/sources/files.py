@@ -8,6 +8,7 @@ unset; its tables then go to a folder under the SQL warehouse.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,11 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{work_root(spark)}/vitrina/{run_dir}{name}-{tag}"
 
 
+def run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A new folder for the tables of one run of ``job``, so results of earlier runs stay readable."""
+    return f"{dataset_root(spark, data_dir)}/{job}/{uuid.uuid4().hex}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

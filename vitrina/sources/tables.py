@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.sources.files import path_exists, read_csv
+
 CUSTOMERS_COLUMNS: tuple[tuple[str, str], ...] = (
     ("customer_id", "string"),
     ("FN", "double"),
@@ -74,9 +76,19 @@ def typed(df: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns])
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` in the folder, or ``<name>.csv`` where only that exists."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    return f"{base}.csv" if not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv") else f"{base}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the declared schema of ``name``."""
-    return typed(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), TABLE_COLUMNS[name])
+    """Read table ``name`` of a folder with its declared schema, from Parquet or headed CSV."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return typed(spark.read.parquet(path), TABLE_COLUMNS[name])
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    return typed(read_csv(spark, path, ddl(tuple((c, "string") for c in header))), TABLE_COLUMNS[name])
 
 
 @dataclass(frozen=True)

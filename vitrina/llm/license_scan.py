@@ -151,6 +151,133 @@ cc-by-sa | cc | cc by sa [1-4] 0
 unlicense | unlicense | unlicense
 """.strip()
 
+#: label, keyword, pattern of an abbreviation or identifier that means a licence wherever it stands.
+SHORT_NAMES = r"""
+gpl-1.0           | gpl        | (?:gnu )?gpl(?: version| v)? ?1(?: 0)?(?: only| or later| or newer)?|(?:gnu )?gplv1(?: 0)?
+gpl-2.0           | gpl        | (?:gnu )?gpl(?: version| v)? ?2(?: 0)?(?: only| or later| or newer)?|(?:gnu )?gplv2(?: 0)?
+gpl-3.0           | gpl        | (?:gnu )?gpl(?: version| v)? ?3(?: 0)?(?: only| or later| or newer)?|(?:gnu )?gplv3(?: 0)?
+gpl               | gpl        | (?:gnu )?gpl
+agpl-1.0          | agpl       | (?:gnu )?agpl(?: version| v)? ?1(?: 0)?(?: only| or later| or newer)?|(?:gnu )?agplv1(?: 0)?
+agpl-3.0          | agpl       | (?:gnu )?agpl(?: version| v)? ?3(?: 0)?(?: only| or later| or newer)?|(?:gnu )?agplv3(?: 0)?
+agpl              | agpl       | (?:gnu )?agpl
+lgpl-2.0          | lgpl       | (?:gnu )?lgpl(?: version| v)? ?2 0(?: only| or later| or newer)?|(?:gnu )?lgplv2 0
+lgpl-2.1          | lgpl       | (?:gnu )?lgpl(?: version| v)? ?2(?: 1)?(?: only| or later| or newer)?|(?:gnu )?lgplv2(?: 1)?
+lgpl-3.0          | lgpl       | (?:gnu )?lgpl(?: version| v)? ?3(?: 0)?(?: only| or later| or newer)?|(?:gnu )?lgplv3(?: 0)?
+lgpl              | lgpl       | (?:gnu )?lgpl
+gfdl-1.1          | fdl        | (?:gnu )?g?fdl(?: version| v)? ?1 1(?: only| or later)?|g?fdlv1 1
+gfdl-1.2          | fdl        | (?:gnu )?g?fdl(?: version| v)? ?1 2(?: only| or later)?|g?fdlv1 2
+gfdl-1.3          | fdl        | (?:gnu )?g?fdl(?: version| v)? ?1 3(?: only| or later)?|g?fdlv1 3
+gfdl              | fdl        | gnu fdl|gfdl
+apache-1.0        | apache     | apache(?: version| v)? ?1 0|apachev1 0
+apache-1.1        | apache     | apache(?: version| v)? ?1 1|apachev1 1
+apache-2.0        | apache     | apache(?: version| v)? ?2(?: 0)?|apachev2(?: 0)?
+apache-2.0        | asl        | asl(?: version| v)? ?2(?: 0)?|aslv2
+mpl-1.0           | mpl        | mpl(?: version| v)? ?1 0|mplv1 0
+mpl-1.1           | mpl        | mpl(?: version| v)? ?1 1|mplv1 1
+mpl-2.0           | mpl        | mpl(?: version| v)? ?2(?: 0)?|mplv2(?: 0)?
+epl-1.0           | epl        | epl(?: version| v)? ?1(?: 0)?|eplv1(?: 0)?
+epl-2.0           | epl        | epl(?: version| v)? ?2(?: 0)?|eplv2(?: 0)?
+cddl-1.0          | cddl       | cddl(?: version| v)? ?1(?: 0)?|cddlv1(?: 0)?
+cddl-1.1          | cddl       | cddl(?: version| v)? ?1 1|cddlv1 1
+eupl-1.0          | eupl       | eupl(?: version| v)? ?1(?: 0)?|euplv1(?: 0)?
+eupl-1.1          | eupl       | eupl(?: version| v)? ?1 1|euplv1 1
+eupl-1.2          | eupl       | eupl(?: version| v)? ?1 2|euplv1 2
+cpl-1.0           | cpl        | cpl(?: version| v)? ?1(?: 0)?|cplv1(?: 0)?
+cpal-1.0          | cpal       | cpal(?: version| v)? ?1(?: 0)?|cpalv1(?: 0)?
+apsl-1.0          | apsl       | apsl(?: version| v)? ?1(?: 0)?|apslv1(?: 0)?
+apsl-1.1          | apsl       | apsl(?: version| v)? ?1 1|apslv1 1
+apsl-1.2          | apsl       | apsl(?: version| v)? ?1 2|apslv1 2
+apsl-2.0          | apsl       | apsl(?: version| v)? ?2(?: 0)?|apslv2(?: 0)?
+afl-1.1           | afl        | afl(?: version| v)? ?1 1|aflv1 1
+afl-1.2           | afl        | afl(?: version| v)? ?1 2|aflv1 2
+afl-2.0           | afl        | afl(?: version| v)? ?2(?: 0)?|aflv2(?: 0)?
+afl-2.1           | afl        | afl(?: version| v)? ?2 1|aflv2 1
+afl-3.0           | afl        | afl(?: version| v)? ?3(?: 0)?|aflv3(?: 0)?
+osl-1.0           | osl        | osl(?: version| v)? ?1(?: 0)?|oslv1(?: 0)?
+osl-2.0           | osl        | osl(?: version| v)? ?2(?: 0)?|oslv2(?: 0)?
+osl-2.1           | osl        | osl(?: version| v)? ?2 1|oslv2 1
+osl-3.0           | osl        | osl(?: version| v)? ?3(?: 0)?|oslv3(?: 0)?
+busl-1.1          | busl       | busl(?: version| v)? ?1 1|buslv1 1
+sspl-1.0          | sspl       | sspl(?: version| v)? ?1(?: 0)?|ssplv1(?: 0)?
+lppl-1.0          | lppl       | lppl(?: version| v)? ?1(?: 0)?|lpplv1(?: 0)?
+lppl-1.1          | lppl       | lppl(?: version| v)? ?1 1|lpplv1 1
+lppl-1.2          | lppl       | lppl(?: version| v)? ?1 2|lpplv1 2
+ofl-1.0           | ofl        | ofl(?: version| v)? ?1(?: 0)?|oflv1(?: 0)?
+ofl-1.1           | ofl        | ofl(?: version| v)? ?1 1|oflv1 1
+qpl-1.0           | qpl        | qpl(?: version| v)? ?1(?: 0)?|qplv1(?: 0)?
+rpl-1.1           | rpl        | rpl(?: version| v)? ?1 1|rplv1 1
+rpl-1.5           | rpl        | rpl(?: version| v)? ?1 5|rplv1 5
+cecill-1.0        | cecill     | cecill(?: version| v)? ?1(?: 0)?|cecillv1(?: 0)?
+cecill-1.1        | cecill     | cecill(?: version| v)? ?1 1|cecillv1 1
+cecill-2.0        | cecill     | cecill(?: version| v)? ?2(?: 0)?|cecillv2(?: 0)?
+cecill-2.1        | cecill     | cecill(?: version| v)? ?2 1|cecillv2 1
+bsl-1.0           | bsl        | bsl(?: version| v)? ?1(?: 0)?|bslv1(?: 0)?
+npl-1.0           | npl        | npl(?: version| v)? ?1(?: 0)?|nplv1(?: 0)?
+npl-1.1           | npl        | npl(?: version| v)? ?1 1|nplv1 1
+ecl-1.0           | ecl        | ecl(?: version| v)? ?1(?: 0)?|eclv1(?: 0)?
+ecl-2.0           | ecl        | ecl(?: version| v)? ?2(?: 0)?|eclv2(?: 0)?
+upl-1.0           | upl        | upl(?: version| v)? ?1(?: 0)?|uplv1(?: 0)?
+odbl-1.0          | odbl       | odbl(?: version| v)? ?1(?: 0)?|odblv1(?: 0)?
+cddl              | cddl       | cddl
+eupl              | eupl       | eupl
+sspl              | sspl       | sspl
+odbl-1.0          | odbl       | odbl
+wtfpl             | wtfpl      | wtfpl
+bsd-4-clause      | bsd        | bsd 4|4 ?clause bsd
+bsd-3-clause      | bsd        | bsd ?3(?: ?clause)?|bsd new|new bsd
+bsd-2-clause      | bsd        | bsd ?2(?: ?clause)?|bsd simplified|simplified bsd
+bsd-1-clause      | bsd        | bsd 1 clause
+mit-0             | mit        | mit 0
+cc-by-nc-nd       | cc         | cc by nc nd(?: v)?(?: [1-4] [05])?
+cc-by-nc-sa       | cc         | cc by nc sa(?: v)?(?: [1-4] [05])?
+cc-by-nc          | cc         | cc by nc(?: v)?(?: [1-4] [05])?
+cc-by-nd          | cc         | cc by nd(?: v)?(?: [1-4] [05])?
+cc-by-sa          | cc         | cc by sa(?: v)?(?: [1-4] [05])?
+cc-by             | cc         | cc by(?: v)?(?: [1-4] [05])?
+cc-by-sa          | ccbysa     | ccbysa
+cc0-1.0           | cc         | cc zero
+artistic-2.0      | artistic   | artistic 2(?: 0)?
+artistic-1.0      | artistic   | artistic 1(?: 0)?
+elastic-2.0       | elv2       | elv2
+ms-pl             | ms         | ms pl
+ms-rl             | ms         | ms rl
+mulan-2           | mulanpsl   | mulanpsl(?: v)? ?2|mulanpsl2
+bsd-0-clause      | 0bsd       | 0bsd
+""".strip()
+
+#: label, keyword, pattern of a word that means a licence only beside words of licensing.
+PLAIN_NAMES = r"""
+mit               | mit         | (?:the )?(?:mit|expat)(?: x11)?
+apache            | apache      | apache
+bsd               | bsd         | bsd(?: style)?
+isc               | isc         | isc
+x11               | x11         | x11
+zlib              | zlib        | zlib(?: libpng)?
+mpl               | mpl         | mpl
+epl               | epl         | epl
+bsl-1.0           | boost       | boost
+artistic          | artistic    | (?:perl )?artistic
+ofl-1.1           | ofl         | (?:sil )?ofl
+python-2.0        | psf         | psf(?: 2 0)?|python 2 0
+php-3.01          | php         | php(?: 3 01?)?
+ruby              | ruby        | ruby
+postgresql        | postgresql  | postgresql
+curl              | curl        | curl
+ntp               | ntp         | ntp
+ncsa              | ncsa        | ncsa
+openssl           | openssl     | openssl
+libpng            | libpng      | libpng(?: 2 0)?
+vim               | vim         | vim
+json              | json        | json
+w3c               | w3c         | w3c
+unlicense         | unlicense   | (?:the )?unlicense
+beerware          | beerware    | beerware
+cecill            | cecill      | cecill(?: [bc])?
+creative-commons  | creative    | creative commons
+public-domain     | public      | public domain
+proprietary       | proprietary | proprietary
+""".strip()
+
 #: label, keyword, wording taken from the licence text or its usual notice.
 WORDINGS = r"""
 mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy
@@ -167,6 +294,25 @@ public-domain | domain | (?:released into|dedicated to|placed in|is in) the publ
 all-rights-reserved | reserved | all rights reserved
 proprietary | proprietary | (?:proprietary and confidential|confidential and proprietary)
 proprietary | agreement | end user licen[sc]e agreement
+mit | copyright | the above copyright notice and this permission notice shall be included in all copies
+mit | noninfringement | warranties of merchantability fitness for a particular purpose and noninfringement
+bsd | redistributions | redistributions of source code must retain the above copyright notice
+bsd | binary | redistributions in binary form must reproduce the above copyright notice
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display
+bsd-3-clause | neither | neither the name of .{1,120}? nor the names of its contributors may be used
+apache-2.0 | governing | see the license for the specific language governing permissions and limitations under the license
+apache-2.0 | contributor | licensed to the apache software foundation asf under one or more contributor license agreements
+lgpl | redistribute | you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public licen[sc]e
+agpl | redistribute | you can redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e
+gfdl | document | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[sc]e
+bsl-1.0 | organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+zlib | misrepresented | the origin of this software must not be misrepresented
+perl | perl | (?:under )?the same terms as perl(?: itself)?
+beerware | beer | you can buy me a beer in return
+cc0-1.0 | waived | has waived all copyright and related or neighboring rights
+creative-commons | creativecommons | creativecommons org licenses
+cc0-1.0 | creativecommons | creativecommons org publicdomain zero 1 0
+proprietary | unauthorized | unauthorized copying of this file via any medium is strictly prohibited
 no-warranty | warranty | provided as is without (?:any )?warranty
 """.strip()
 
@@ -192,11 +338,17 @@ def _rows(table: str) -> list[list[str]]:
 
 
 def signature_rules() -> list[Rule]:
-    """Identifiers, grants, wordings and bare names, strongest first."""
+    """Identifiers, grants, wordings, abbreviations and bare names, strongest first."""
+    beside = (
+        rf"{GRANT}(?:{{0}})|(?:{{0}}) licen[sc]ed|licen[sc]ed? (?:is |under |as |type |name )?(?:the )?(?:{{0}})(?: licen[sc]e)?"
+    )
     kinds = (
         (IDENTIFIERS, r"spdx licen[sc]e identifier (?:{})", 1.0),
         (NAMES, GRANT + "(?:{})", 0.95),
+        (SHORT_NAMES, beside, 0.95),
+        (PLAIN_NAMES, beside, 0.9),
         (WORDINGS, "{}", 0.9),
+        (SHORT_NAMES, "(?:{})", 0.8),
         (NAMES, "(?:{})", 0.7),
     )
     rules = []
@@ -211,6 +363,10 @@ def signature_rules() -> list[Rule]:
 GATE = (
     b"licen", b"spdx", b"warrant", b"redistribut", b"permission is", b"permission to", b"public", b"reserved", b"proprietary", b"bsd",
     b"cc0", b"creative", b"commercial", b"exception", b"altered", b"attribution", b"endorse", b"eula",
+    b"released", b"distributed", b"available", b"published", b"provided", b"gpl", b"fdl", b"apache", b"asl", b"mpl", b"epl", b"cddl",
+    b"eupl", b"cpl", b"cpal", b"apsl", b"afl", b"osl", b"busl", b"sspl", b"lppl", b"ofl", b"qpl", b"rpl", b"cecill", b"bsl", b"npl",
+    b"ecl", b"upl", b"odbl", b"wtfpl", b"mit-0", b"cc by", b"cc-by", b"ccby", b"cc zero", b"artistic", b"elv2", b"ms-pl", b"ms-rl",
+    b"mulanpsl", b"copyright", b"merchantability", b"advertising", b"misrepresented", b"same terms", b"a beer", b"waived", b"unauthorized",
 )
 
 

@@ -18,6 +18,16 @@ def test_hidden_and_broken_markup():
     assert ht.visible_text("<table><tr><td>a</i></b></table></table>z") == "a\n\nz"
 
 
+def test_head_without_end_tag():
+    assert ht.visible_text("<head><title>T</title><p>text") == "text"
+    assert ht.visible_text("<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p {}</style>\nplain <b>text</b>") == "plain text"
+    assert ht.visible_text("<head><title>T</title><img alt=picture>") == "picture"
+
+
+def test_text_between_cells_stands_before_the_table():
+    assert ht.visible_text("<table><tr><td>a</td>loose<td>b</td></tr><tr><td>c<td>d</table>") == "loose\na | b\nc | d"
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (None, "<p>x"), (1, "<p>" * 3000 + "deep")], "page_id long, html string")
     got = sorted((str(r.page_id), r.text) for r in ht.extract_text(pages).collect())

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.llm.tables import read_table
 
 NEVER_SHOWN = frozenset("head script style template noscript title meta link object iframe svg datalist audio video canvas".split())
+#: Any other start tag, and text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCK = APART | frozenset(
@@ -104,6 +106,8 @@ class Renderer(HTMLParser):
         self.hidden = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in IMPLIED_END:
             self.end_implied(*IMPLIED_END[tag])
         if tag in CLOSES_PARAGRAPH:
@@ -126,6 +130,10 @@ class Renderer(HTMLParser):
                 self.counters.append(0 if tag == "ol" else None)
         self.open.append((tag, frame, hides))
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.end_down_to(len(self.open) - 1)
+
     def void(self, tag: str, attrs: dict[str, str | None]) -> None:
         frame = self.frames[-1]
         if tag == "br":
@@ -171,7 +179,9 @@ class Renderer(HTMLParser):
         if tag in ("td", "th"):
             outer.cells.append(frame.lines)
         elif tag == "tr":
-            outer.rows.append(frame.cells or [frame.lines])
+            outer.place(frame.lines)  # text outside the cells stands before the table
+            if frame.cells:
+                outer.rows.append(frame.cells)
         elif tag == "table":
             outer.place(frame.lines + aligned(frame.rows + ([frame.cells] if frame.cells else [])))
         elif tag == "li":
@@ -185,6 +195,8 @@ class Renderer(HTMLParser):
         outer.gap |= tag in APART
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self.end_head()
         if not self.hidden:
             self.frames[-1].inline.append(data if self.frames[-1].keeps_spaces else data.replace("\v", " "))
 

@@ -1,3 +1,5 @@
+import inspect
+import math
 import random
 import re
 
@@ -89,3 +91,17 @@ def test_sketch_distance_follows_the_similarity():
     sketch = nd.odd_sketches(nd.min_samples(h, np.array([0, 2000, 4000]))).view(np.uint64)
     distance = np.bitwise_count(sketch[0] ^ sketch[1]).sum()
     assert abs(distance - nd.max_sketch_distance(1800 / 2200)) < 35
+
+
+def test_sketches_rule_out_no_pair_at_the_limit():
+    """The exact chance that the sketches of two sets of similarity 0.8 differ too much to be confirmed."""
+    margin = inspect.signature(nd.near_duplicate_groups).parameters["margin"].default
+    most = int(nd.max_sketch_distance(0.8 - margin))
+    bits, samples, lost = np.arange(nd.SKETCH_BITS + 1), nd.SAMPLES, 0.0
+    chance = (bits == 0).astype(float)  # of each number of differing bits
+    for differing in range(samples + 1):
+        lost += math.comb(samples, differing) * 0.2**differing * 0.8 ** (samples - differing) * chance[most + 1 :].sum()
+        for _ in range(2):  # a differing sample flips a bit in either sketch
+            up, down = chance * (1 - bits / nd.SKETCH_BITS), chance * bits / nd.SKETCH_BITS
+            chance = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    assert lost < 1e-6

@@ -16,8 +16,9 @@ links connect.
    inverted index, so no link between two groups is missed. Large loose groups
    are cut into blocks and every pair of blocks is a task of its own.
 
-Two documents at similarity 0.8 share no band key in about 5 of a million
-cases. Sets are compared as 64-bit hashes of their shingles.
+Two documents at similarity 0.8 are not compared on their full sets in about 5
+of a million cases: they share no band key, or, far more rarely (3 in 100
+million), their sketches differ too much. Sets are compared as 64-bit hashes of their shingles.
 
 NULL texts and texts without words have no shingles and link with nothing.
 Repeated rows and equal texts fall into one group. Rows without an ID are
@@ -252,7 +253,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int
     return grouped.mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, margin: float = 0.12) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, margin: float = 0.2) -> DataFrame:
     """doc_id, text_hash, n_shingles and component_id (the smallest linked ID) of every row of (doc_id, text).
 
     ``margin`` is how far below the threshold a sketch may estimate a pair that is still confirmed.

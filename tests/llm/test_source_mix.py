@@ -47,3 +47,9 @@ def test_mixed_corpus_repeats_whole_rows(documents):
     mixed = m.mixed_corpus(docs).collect()
     assert {i: sum(r.doc_id == i for r in mixed) for i in taken} == taken
     assert m.mixed_corpus(docs.limit(0)).count() == 0
+
+
+def test_low_weights_spread_over_the_ranges(documents):
+    docs = documents(*[(i, f"<b>|{i}|</b> <i>") for i in range(2000)])
+    fullest = m.sized_documents(docs, 1).groupBy("bin").count().agg({"count": "max"}).first()[0]
+    assert fullest < 40

@@ -7,7 +7,8 @@ Efraimidis and Spirakis: a document with quality weight w draws the key
 sizes reach the budget. The draw u is a hash of the document, so reruns agree.
 
 A source is never sorted as a whole. Its keys fall into ``BINS`` ranges whose
-sizes are summed first; only the one range in which the budget ends is ranked
+sizes are summed first. The ranges are even in the logarithm of the key, so that
+the large keys of low weights spread over many of them, too. Only the one range in which the budget ends is ranked
 document by document, so a source with a third of all rows spreads evenly.
 
 A NULL text has size 0 and is never taken; NULL is a source of its own and
@@ -28,6 +29,8 @@ from vitrina.llm.tables import read_table
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BINS = 4096
+#: Logarithms of the keys between which the ranges lie; the outer ranges take what is beyond.
+LOG_KEYS = (-12, 12)
 
 
 def quality_weight(text: Column, size: Column) -> Column:
@@ -44,9 +47,11 @@ def sized_documents(docs: DataFrame, seed: int) -> DataFrame:
         F.xxhash64("text").alias("text_hash"), draw.alias("_u"), "text",
     )
     key = -F.log("_u") / quality_weight(F.col("text"), F.col("size"))
+    low, high = LOG_KEYS
+    place = F.floor((F.log(key) - low) * (BINS / (high - low)))
     return sized.select(
         "doc_id", "source", "size", "text_hash", key.alias("key"),
-        F.least(F.lit(BINS - 1), F.floor(BINS * (1 - F.exp(-key)))).cast("int").alias("bin"),
+        F.greatest(F.lit(0), F.least(F.lit(BINS - 1), place)).cast("int").alias("bin"),
     )
 
 

@@ -34,8 +34,9 @@ from vitrina.llm.textbytes import LOWER, byte_class, mix, owners, slices, span_h
 BREAK = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 WORD = ~(BREAK | byte_class((0x09, 0x09), (0x20, 0x20)))
 BITMAP_BITS = 26
-#: Distinct phrases that a task holds before it passes their counts on.
-HELD = 1 << 20
+#: Distinct phrases that a task holds before it passes their counts on: as hashes, and as texts.
+HELD = 1 << 19
+HELD_TEXTS = 1 << 17
 #: Parts in which the best phrases of a language are looked for before they are compared.
 PARTS = 64
 
@@ -184,7 +185,7 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, fraction:
                     words = range(first[i], first[i] + length[i])
                     phrase = b" ".join([data[starts[w] : ends[w]].tobytes() for w in words]).decode()
                     texts[key] = (langs[int(row[first[i]])].as_py(), phrase)
-                if len(counts) > HELD:
+                if len(counts) > HELD_TEXTS:
                     yield rows()
         yield rows()
 

@@ -49,8 +49,12 @@ def test_short_notices(documents):
     notices = {
         "GPLv3": "gpl-3.0", "released under the GPL": "gpl", "MIT licensed": "mit", "CC BY-SA 4.0": "cc-by-sa", "License: Apache-2.0": "apache-2.0",
         "License: MIT": "mit", "Released under MIT.": "mit", "GNU GPL v2 or later": "gpl-2.0", "LGPL-2.1-or-later": "lgpl-2.1", "AGPLv3": "agpl-3.0",
-        "BSD-3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "CC-BY-NC-ND 3.0": "cc-by-nc-nd", "Apache 2": "apache-2.0",
+        "BSD-3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "CC-BY-NC-ND 3.0": "cc-by-nc-nd", "CC BY 4.0": "cc-by", "licensed under CC BY": "cc-by", "sent with cc by mail": "", "Apache 2": "apache-2.0",
         "under the same terms as Perl itself": "perl", "licensed under ISC": "isc", "er kam mit dem Hund": "", "a submit button is available": "",
     }
     got = ls.scan(documents(*enumerate(notices))).orderBy("doc_id").collect()
     assert {t: ",".join(d.label for d in r.detections) for t, r in zip(notices, got, strict=True)} == notices
+
+
+def test_empty_table(documents):
+    assert ls.scan(documents((1, "mit license")).limit(0)).count() == 0

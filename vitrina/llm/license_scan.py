@@ -233,7 +233,7 @@ cc-by-nc-sa       | cc         | cc by nc sa(?: v)?(?: [1-4] [05])?
 cc-by-nc          | cc         | cc by nc(?: v)?(?: [1-4] [05])?
 cc-by-nd          | cc         | cc by nd(?: v)?(?: [1-4] [05])?
 cc-by-sa          | cc         | cc by sa(?: v)?(?: [1-4] [05])?
-cc-by             | cc         | cc by(?: v)?(?: [1-4] [05])?
+cc-by             | cc         | cc by(?: v)? [1-4] [05]
 cc-by-sa          | ccbysa     | ccbysa
 cc0-1.0           | cc         | cc zero
 artistic-2.0      | artistic   | artistic 2(?: 0)?
@@ -249,6 +249,7 @@ bsd-0-clause      | 0bsd       | 0bsd
 PLAIN_NAMES = r"""
 mit               | mit         | (?:the )?(?:mit|expat)(?: x11)?
 apache            | apache      | apache
+cc-by             | cc          | cc by
 bsd               | bsd         | bsd(?: style)?
 isc               | isc         | isc
 x11               | x11         | x11
@@ -354,7 +355,7 @@ def signature_rules() -> list[Rule]:
     rules = []
     for priority, (table, form, weight) in enumerate(kinds):
         for label, keyword, pattern in _rows(table):
-            whole = re.compile(rf"(?<!\S)(?:{form.format(pattern)})(?!\S)")
+            whole = re.compile(rf"(?<![^ ])(?:{form.format(pattern)})(?![^ ])")
             rules.append(Rule(label, keyword, whole, priority, weight))
     return rules
 
@@ -416,7 +417,7 @@ def detect(words: str, rules: list[Rule]) -> list[Detection]:
 
 def phrase_starts(words: str, phrase: str) -> list[int]:
     """Word numbers at which the words of ``phrase`` stand one after the other."""
-    return [words.count(" ", 0, hit.start()) for hit in re.finditer(rf"(?<!\S)(?={re.escape(phrase)}(?!\S))", words)]
+    return [words.count(" ", 0, hit.start()) for hit in re.finditer(rf"(?<![^ ])(?={re.escape(phrase)}(?![^ ]))", words)]
 
 
 def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:

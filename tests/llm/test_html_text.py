@@ -1,3 +1,5 @@
+import time
+
 from vitrina.llm import html_text as ht
 
 
@@ -32,3 +34,21 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (None, "<p>x"), (1, "<p>" * 3000 + "deep")], "page_id long, html string")
     got = sorted((str(r.page_id), r.text) for r in ht.extract_text(pages).collect())
     assert got == [("1", ""), ("1", "deep"), ("2", ""), ("None", "x")]
+
+
+def test_time_follows_the_length_of_unclosed_markup():
+    """Pages made up of tags that are never closed, and end tags of elements that were never opened."""
+
+    def seconds(n):
+        pages = ["<div>" * n + "x", "<b>" * n + "<p>x</i>" * n, "<table><tr><td>" * (n // 8) + "</ul>" * n]
+        start = time.process_time()
+        for page in pages:
+            ht.visible_text(page)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 3 * seconds(16_000) + 0.5
+
+
+def test_empty_table(spark):
+    assert ht.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0

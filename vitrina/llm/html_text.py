@@ -13,7 +13,7 @@ NULL and empty pages give an empty text. Unclosed and stray tags are repaired.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ BLOCK = APART | frozenset(
 )
 #: Elements whose lines are gathered apart and then placed into what holds them.
 FRAMED = frozenset("li td th tr table pre blockquote dd".split())
+#: End tags that close open cells with what they end.
+ENDS_CELLS = frozenset("table tr tbody thead tfoot body html".split())
 #: A new tag closes these open elements, looking no further out than the stop.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -101,6 +103,7 @@ class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, Frame | None, bool]] = []  # tag, own frame, first hidden element
+        self.places: dict[str, list[int]] = {}  # where in ``open`` each tag stands
         self.frames = [Frame()]
         self.counters: list[int | None] = []
         self.hidden = 0
@@ -128,8 +131,13 @@ class Renderer(HTMLParser):
                 self.frames.append(frame)
             if tag in ("ul", "ol", "menu"):
                 self.counters.append(0 if tag == "ol" else None)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, frame, hides))
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Depth of the last opened element with one of the tags, or -1; no walk over all open elements."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.end_down_to(len(self.open) - 1)
@@ -144,24 +152,20 @@ class Renderer(HTMLParser):
             frame.inline.append(f" {attrs['alt']} ")
 
     def end_implied(self, tags: set[str], stops: set[str] | frozenset[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                self.end_down_to(i)
-                return
-            if self.open[i][0] in stops:
-                return
+        depth = self.innermost(tags)
+        if depth >= 0 and depth >= self.innermost(stops):
+            self.end_down_to(depth)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.end_down_to(i)
-                return
-            if self.open[i][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return  # a stray end tag doesn't leave its cell
+        depth = self.innermost([tag])
+        # A stray end tag doesn't leave its cell.
+        if depth >= 0 and (tag in ENDS_CELLS or depth >= self.innermost(("td", "th", "table"))):
+            self.end_down_to(depth)
 
     def end_down_to(self, depth: int) -> None:
         while len(self.open) > depth:
             tag, frame, hides = self.open.pop()
+            self.places[tag].pop()
             if not self.hidden:
                 self.end_element(tag, frame)
             self.hidden -= hides

@@ -38,3 +38,13 @@ def test_plan_meets_the_demand_with_few_sequences():
             held[c - 1] += n * times
     assert (held == demand).all()
     assert sum(times for _, times in plan) <= 1.1 * (demand * np.arange(1, 129)).sum() / 128
+
+
+def test_very_long_runs_of_blanks(documents):
+    texts = [" " * 3_000_000 + "x", "\n" * 1_500_000]
+    pieces = packing.pack(documents(*enumerate(texts))).toPandas()
+    plain = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    for doc, text in enumerate(texts):
+        ids = plain.encode(text, add_special_tokens=False).ids + [1]
+        mine = pieces[pieces.doc_id == doc]
+        assert mine.length.sum() == len(ids) == mine.doc_tokens.iloc[0]

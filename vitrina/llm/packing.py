@@ -27,6 +27,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitrina.llm.storage import stored
 from vitrina.llm.tables import read_table
@@ -47,16 +48,29 @@ def tokenizer(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
+@lru_cache(maxsize=1)
+def patient_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary in a library that takes several times as long, but any text."""
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """IDs of ``text`` by the vocabulary files in ``folder``."""
+    try:
+        return tokenizer(f"{folder}/byte_bpe_50k.tiktoken").encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern engine gives up on a million blanks in a row
+        return np.array(patient_tokenizer(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids)
+
+
+def token_pieces(docs: DataFrame, folder: str, length: int) -> DataFrame:
     """Pieces of at most ``length`` token IDs: doc_id, start, length, ids_crc32, doc_tokens."""
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(ranks_path)
         for batch in batches:
             row, start, size, check, total = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", folder), END_OF_DOCUMENT).astype("<u4")
                 for at in range(0, len(ids), length):
                     piece = ids[at : at + length]
                     row.append(i)
@@ -178,10 +192,10 @@ def place_pieces(pieces: DataFrame, length: int) -> DataFrame:
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, length: int = 2048) -> DataFrame:
     """Where every piece of every row of (doc_id, text) lies; ``length`` is a multiple of 128.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every executor; it defaults to TOKENIZER_DIR.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and ``byte_bpe_50k.json`` on every executor; it defaults to TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return place_pieces(stored(token_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken", length), "pieces"), length)
+    return place_pieces(stored(token_pieces(docs, folder, length), "pieces"), length)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ pass counts what has newly come within reach, until a pass adds nothing. The
 sample decides only how many passes that takes, never the result.
 
 During these passes a phrase is a 64-bit hash, and the proposed set is a bitmap
-of fixed size that goes to every task. Hashes or bits that collide only make
-further phrases be counted. The last pass counts the frequent ones by their
-text, so the counts are exact.
+of fixed size that goes to every task; bits that collide only make further
+phrases be counted. With its count, each phrase keeps the hash of one document
+that holds it. The last pass reads the words of a phrase there alone, so frequent
+phrases aren't spelled out by every task.
 
 Case counts only outside A to Z. Phrases don't reach over punctuation marks or
 line ends. NULL and empty texts have no words, and a NULL language is ``und``.
@@ -34,9 +35,8 @@ from vitrina.llm.textbytes import LOWER, byte_class, mix, owners, slices, span_h
 BREAK = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 WORD = ~(BREAK | byte_class((0x09, 0x09), (0x20, 0x20)))
 BITMAP_BITS = 26
-#: Distinct phrases that a task holds before it passes their counts on: as hashes, and as texts.
+#: Distinct phrases that a task holds before it passes their counts on.
 HELD = 1 << 19
-HELD_TEXTS = 1 << 17
 #: Parts in which the best phrases of a language are looked for before they are compared.
 PARTS = 64
 
@@ -51,15 +51,22 @@ class PhraseSet:
     def of(cls, phrases: DataFrame) -> PhraseSet:
         """The set of all values of column ``key``; the bitmap's words are put together by Spark."""
         mask = (1 << (BITMAP_BITS - 6)) - 1
-        bits = phrases.selectExpr(f"(key >> 6) & {mask}L AS place", "1L << cast(key & 63 AS int) AS bit")
+        # Two bits for each phrase, from the lower and the upper half of its hash.
+        halves = phrases.select(F.explode(F.array("key", F.shiftrightunsigned("key", 32))).alias("half"))
+        bits = halves.selectExpr(f"(half >> 6) & {mask}L AS place", "1L << cast(half & 63 AS int) AS bit")
         table = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
         made = cls()
         made.words[table["place"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
         return made
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        place = (hashes >> np.uint64(6)) & np.uint64(len(self.words) - 1)
-        return (self.words[place] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+        found = self._bit(hashes)
+        found[found] = self._bit(hashes[found] >> np.uint64(32))
+        return found
+
+    def _bit(self, half: np.ndarray) -> np.ndarray:
+        place = (half >> np.uint64(6)) & np.uint64(len(self.words) - 1)
+        return (self.words[place] >> (half & np.uint64(63))) & np.uint64(1) == 1
 
     def with_(self, other: PhraseSet) -> PhraseSet:
         return PhraseSet(self.words | other.words)
@@ -106,43 +113,54 @@ def phrases_in(
         yield np.concatenate([h for h, _ in found]), np.concatenate([a for _, a in found]), lengths, data, starts, ends, row
 
 
-def merged_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+def merged_counts(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """One row per key of columns key, n and document: the sum of n and the smallest document."""
+    keys, n, document = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return [keys[starts], np.add.reduceat(n[order], starts), np.minimum.reduceat(document[order], starts)]
 
 
 def hashed_counts(docs: DataFrame, longest: int, known: PhraseSet | None = None, before: PhraseSet | None = None) -> DataFrame:
-    """(key, n): how often the phrases that ``phrases_in`` finds occur in (lang, scope, text)."""
+    """(key, n, document): how often the phrases that ``phrases_in`` finds occur, and a document that holds them.
+
+    ``docs`` has text, document (a hash of the text) and scope.
+    """
+    names = ["key", "n", "document"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            for hashes, *_ in phrases_in(batch.column("text"), batch.column("scope").to_numpy().view(np.uint64), longest, known, before):
-                parts.append(np.unique(hashes, return_counts=True))
-                held += len(parts[-1][0])
+            scopes, document = batch.column("scope").to_numpy().view(np.uint64), batch.column("document").to_numpy()
+            for hashes, first, _, _, _, _, row in phrases_in(batch.column("text"), scopes, longest, known, before):
+                keys, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                parts.append([keys.view(np.int64), n, document[row[first[at]]]])
+                held += len(keys)
                 if held > 2 * HELD:
                     parts = [merged_counts(parts)]
                     held = len(parts[0][0])
                     if held > HELD:
-                        yield pa.RecordBatch.from_arrays([pa.array(parts[0][0].view(np.int64)), pa.array(parts[0][1])], names=["key", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in parts[0]], names=names)
                         parts, held = [], 0
-        if parts:
-            keys, n = merged_counts(parts)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged_counts(parts)], names=names)
 
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, "key long, n long, document long")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("document").alias("document"))
 
 
-def frequent_phrases(docs: DataFrame, longest: int, least: int, fraction: float, seed: int) -> PhraseSet:
-    """A set of all phrases that occur ``least`` times or more, and possibly some others."""
+def frequent_phrases(docs: DataFrame, longest: int, least: int, fraction: float, seed: int) -> DataFrame:
+    """(key, n, document) of all phrases that occur ``least`` times or more."""
     # In the sample, a phrase at the limit is expected ``least * fraction`` times; most such phrases reach 60% of that.
     sampled = hashed_counts(docs.sample(fraction, seed), longest)
-    known, before, frequent = PhraseSet.of(sampled.where(F.col("n") >= 0.6 * least * fraction)), None, PhraseSet()
+    known, before, found = PhraseSet.of(sampled.where(F.col("n") >= 0.6 * least * fraction)), None, None
     while True:
-        counted = hashed_counts(docs, longest, known, before).where(F.col("n") >= least)
-        frequent = frequent.with_(PhraseSet.of(counted))
+        counted = stored(hashed_counts(docs, longest, known, before).where(F.col("n") >= least), "phrase-counts")
+        found = found.unionByName(counted) if found else counted
+        frequent = PhraseSet.of(counted)
         if known.covers(frequent):
-            return frequent
+            return found
         before, known = known, known.with_(frequent)
 
 
@@ -152,45 +170,36 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, fraction:
     ``docs`` has lang and text. The row of a language with a NULL phrase has the number of its words. ``fraction`` of
     the documents propose phrases.
     """
-    scoped = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("scope", F.xxhash64("lang"))
-    frequent = frequent_phrases(scoped, longest, least, fraction, seed)
+    scoped = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    scoped = scoped.withColumns({"scope": F.xxhash64("lang"), "document": F.xxhash64("text")})
+    found = frequent_phrases(scoped, longest, least, fraction, seed)
+    frequent, places = PhraseSet.of(found), PhraseSet.of(found.selectExpr("key ^ document AS key"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, int] = {}
-        texts: dict[int, tuple[str, str | None]] = {}
-        totals: dict[str, int] = {}
-
-        def rows() -> pa.RecordBatch:
-            spelled = [(*texts[key], n) for key, n in counts.items()] + [(lang, None, n) for lang, n in totals.items()]
-            for table in (counts, texts, totals):
-                table.clear()
-            columns = [pa.array([r[i] for r in spelled], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
-
         for batch in batches:
-            langs = batch.column("lang")
-            for hashes, first, length, data, starts, ends, row in phrases_in(
-                batch.column("text"), batch.column("scope").to_numpy().view(np.uint64), longest, frequent
-            ):
+            langs, document = batch.column("lang"), batch.column("document").to_numpy().view(np.uint64)
+            scopes = batch.column("scope").to_numpy().view(np.uint64)
+            spelled, totals = {}, {}
+            for hashes, first, length, data, starts, ends, row in phrases_in(batch.column("text"), scopes, longest, frequent):
                 for r, n in zip(*np.unique(row, return_counts=True)):
                     lang = langs[int(r)].as_py()
                     totals[lang] = totals.get(lang, 0) + int(n)
                 wanted = np.flatnonzero(frequent.holds(hashes))
-                keys, at, times = np.unique(hashes[wanted], return_index=True, return_counts=True)
-                for key, i, n in zip(keys.tolist(), wanted[at].tolist(), times.tolist()):
-                    if key in counts:
-                        counts[key] += n
-                        continue
-                    counts[key] = n
-                    words = range(first[i], first[i] + length[i])
-                    phrase = b" ".join([data[starts[w] : ends[w]].tobytes() for w in words]).decode()
-                    texts[key] = (langs[int(row[first[i]])].as_py(), phrase)
-                if len(counts) > HELD_TEXTS:
-                    yield rows()
-        yield rows()
-
-    counted = scoped.mapInArrow(spell, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("phrase").isNull() | (F.col("n") >= least)).withColumn("words", F.size(F.split("phrase", " ")))
+                wanted = wanted[places.holds(hashes[wanted] ^ document[row[first[wanted]]])]
+                keys, at = np.unique(hashes[wanted], return_index=True)
+                for key, i in zip(keys.view(np.int64).tolist(), wanted[at].tolist()):
+                    if key not in spelled:
+                        words = [data[starts[w] : ends[w]].tobytes() for w in range(first[i], first[i] + length[i])]
+                        spelled[key] = (langs[int(row[first[i]])].as_py(), b" ".join(words).decode())
+            rows = [(key, *text, None) for key, text in spelled.items()] + [(None, lang, None, n) for lang, n in totals.items()]
+            kinds = {"key": pa.int64(), "lang": pa.string(), "phrase": pa.string(), "total": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=[*kinds])
+
+    texts = stored(scoped.mapInArrow(spell, "key long, lang string, phrase string, total long"), "phrase-texts")
+    totals = texts.where("key IS NULL").groupBy("lang").agg(F.sum("total").alias("n"))
+    once = texts.where("key IS NOT NULL").groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    named = found.join(once, "key").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
+    return named.unionByName(totals.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(None).cast("int").alias("words"), "n"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:

@@ -35,8 +35,9 @@ from vitrina.llm.textbytes import LOWER, byte_class, mix, owners, slices, span_h
 BREAK = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 WORD = ~(BREAK | byte_class((0x09, 0x09), (0x20, 0x20)))
 BITMAP_BITS = 26
-#: Distinct phrases that a task holds before it passes their counts on.
-HELD = 1 << 19
+#: Distinct phrases that a task holds before it passes their counts on, and bytes of text it looks at together.
+HELD = 1 << 18
+SLICE_BYTES = 1 << 19
 #: Parts in which the best phrases of a language are looked for before they are compared.
 PARTS = 64
 
@@ -84,7 +85,7 @@ def phrases_in(
     if the ``scopes`` of their rows are equal. Yields the hashes, first words and numbers of words of the phrases of
     some texts, and the bytes of the texts with start, end and row of every word.
     """
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES):
         data = LOWER[part.data]
         starts, ends, first = spans(part, WORD[data])
         if not len(starts):

@@ -64,3 +64,21 @@ def test_chain_gives_the_same_leaderboard_from_csv(spark, small_dir, scratch):
     config = PipelineConfig(seed=7)
     expected = evaluation_jobs.evaluation_job(spark, small_dir, config).collect()
     assert sorted(evaluation_jobs.evaluation_job(spark, raw, config).collect()) == sorted(expected)
+
+
+def test_rerun_stopped_midway_leaves_earlier_tables_in_use(spark, small_dir, monkeypatch):
+    config = PipelineConfig(seed=7)
+    before = pipeline_jobs.end_to_end_run(spark, small_dir, config)
+    clean = spark.read.parquet(f"{StoredPipeline(spark, small_dir, config).ensure('etl')}/customers_clean")
+    expected, customers = sorted(before.collect()), clean.count()
+    original = stages.STAGES["etl"]
+
+    def stopped(pipe, out):
+        stages.write_table(pipe.etl.sales.limit(1), f"{out}/transactions_sample")
+        raise KeyboardInterrupt
+
+    monkeypatch.setitem(stages.STAGES, "etl", stages.Stage(original.needs, original.params, stopped, original.load))
+    with pytest.raises(KeyboardInterrupt):
+        StoredPipeline(spark, small_dir, config).ensure("etl", rewrite=True)
+    assert sorted(pipeline_jobs.end_to_end_run(spark, small_dir, config).collect()) == expected
+    assert clean.count() == customers

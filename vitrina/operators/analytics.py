@@ -188,14 +188,15 @@ def channel_share(sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(transactions: DataFrame, catalogue: DataFrame, threshold: float = 0.1) -> DataFrame:
-    """Sales above the threshold per index group, plus a total row (``rollup``)."""
+    """Sales above the threshold per index group, plus a total row, which is there without any such sale, too."""
     groups = catalogue.select("article_id", "index_group_name")
     high = transactions.where(F.col("price") > threshold).select(pad_article_id(F.col("article_id")).alias("article_id"))
-    joined = high.join(groups, "article_id", "left")
-    rolled = joined.rollup("index_group_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.grouping("index_group_name").alias("_total")
+    rows = high.groupBy("article_id").agg(F.count(F.lit(1)).alias("rows")).join(groups, "article_id", "left")
+    per_group = rows.groupBy("index_group_name").agg(F.sum("rows").alias("rows"))
+    total = rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    return per_group.select("index_group_name", F.lit(False).alias("is_total"), "rows").unionByName(
+        total.select(F.lit(None).cast("string").alias("index_group_name"), F.lit(True).alias("is_total"), "rows")
     )
-    return rolled.select("index_group_name", (F.col("_total") == 1).alias("is_total"), "rows")
 
 
 def priciest_products(transactions: DataFrame, catalogue: DataFrame, threshold: float = 0.1, n: int = 5) -> DataFrame:

@@ -1,11 +1,11 @@
 """User-based collaborative filtering: cosine kNN over purchase-count vectors.
 
 The similarity of a target ``u`` and a customer ``v`` is
-``dot(u, v) / sqrt(|u|^2 |v|^2)`` over raw counts. It is computed as a join of
-the targets' vectors with every vector on ``article_id``, so only pairs that
-share an article are formed, and only for targets (scoring every customer
-would be all pairs). Best-selling articles are the hot keys of that join;
-``salted_join`` spreads them over several tasks.
+``dot(u, v) / sqrt(|u|^2 |v|^2)`` over raw counts. The full list of similarities
+is a join of the targets' vectors with every vector on ``article_id``, where
+``salted_join`` spreads best sellers over several tasks. Recommendations need
+only the most similar customers, which ``vitrina.operators.neighbors`` finds
+without forming all those pairs.
 
 Dot products and squared norms stay integers. The similarity is rounded to 9
 decimals and carried as the long ``w = round(sim * 1e9)``, so neighbour ranks
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.neighbors import nearest_customers
 from vitrina.operators.scale import salted_join, top_k_per_group
 
 SCALE = 1e9
@@ -63,14 +64,9 @@ def user_similarity(matrix: DataFrame, targets: DataFrame, rows_per_task: int =
     )
 
 
-def nearest_weights(weights: DataFrame, n: int = 200) -> DataFrame:
+def nearest_neighbors(matrix: DataFrame, targets: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` most similar customers per target, ties by smaller ID; zero similarity left out."""
-    positive = weights.where(F.col("w") > 0)
-    return top_k_per_group(positive, ["target_id"], [F.desc("w"), F.asc("neighbor_id")], n, "neighbor_rank")
-
-
-def nearest_neighbors(matrix: DataFrame, targets: DataFrame, n: int = 200, rows_per_task: int = 1_000_000) -> DataFrame:
-    near = nearest_weights(similarity_weights(matrix, targets, rows_per_task), n)
+    near = nearest_customers(matrix, targets, n)
     return near.select(
         "target_id",
         F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
@@ -105,7 +101,7 @@ def mark_bought(scores: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def candidate_scores(matrix: DataFrame, targets: DataFrame, n_neighbors: int = 200, rows_per_task: int = 1_000_000) -> DataFrame:
     """Similarity-weighted purchase counts of each target's neighbours, bought or not."""
-    near = nearest_weights(similarity_weights(matrix, targets, rows_per_task), n_neighbors)
+    near = nearest_customers(matrix, targets, n_neighbors)
     scored = mark_bought(weighted_scores(near, matrix, rows_per_task=rows_per_task), matrix)
     return scored.select("target_id", "article_id", (F.col("_iscore") / F.lit(SCALE)).alias("score"), "already_bought")
 
@@ -135,7 +131,7 @@ def recommend_collaborative(
     Targets outside the matrix, or without a positive unbought candidate, get
     no rows. There is no product-name de-duplication.
     """
-    near = nearest_weights(similarity_weights(matrix, targets, rows_per_task), n_neighbors)
+    near = nearest_customers(matrix, targets, n_neighbors)
     scored = mark_bought(weighted_scores(near, matrix, rows_per_task=rows_per_task), matrix)
     return top_unbought(scored, k)
 
@@ -152,7 +148,7 @@ def recommend_collaborative_grid(
     Neighbours are ranked once at the largest count; a neighbour of rank r
     then counts for every grid value ``n >= r``.
     """
-    near = nearest_weights(similarity_weights(matrix, targets, rows_per_task), max(grid))
+    near = nearest_customers(matrix, targets, max(grid))
     grid_values = F.array(*[F.lit(int(g)) for g in sorted(grid)])
     per_n = near.select(
         F.explode(F.filter(grid_values, lambda g: g >= F.col("neighbor_rank"))).alias("n_neighbors"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import cleaning, collaborative, hybrid, metrics
 from vitrina.plans.pipeline import PipelineConfig
 from vitrina.plans.stages import stored_pipeline
-from vitrina.sources.files import run_folder, write_table
+from vitrina.sources.files import publish, run_folder, write_table
 from vitrina.sources.tables import read_requests
 
 TUNING_GRID = (20, 50, 100, 200, 300)
@@ -45,7 +45,7 @@ def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbors(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Each test customer's ``n`` most similar customers."""
     pipe, _ = stored_pipeline(spark, data_dir, "features")
-    return collaborative.nearest_neighbors(pipe.interactions, pipe.targets, n, pipe.config.rows_per_task)
+    return collaborative.nearest_neighbors(pipe.interactions, pipe.targets, n)
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,27 @@ def recommendation_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/answers")
 
 
+def recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists unpacked into ranked rows, the form that scoring and look-up read."""
+    return hybrid.to_rows(recommendation_lists(spark, data_dir))
+
+
+def register_scoring_job(spark: SparkSession, data_dir: str, config: PipelineConfig | None = None) -> DataFrame:
+    """Recommendations for the coming period to every registered customer, learned from the whole sales log.
+
+    The lists go into a new folder, which a marker names once it is complete, so readers never see half a table.
+    """
+    pipe, _ = stored_pipeline(spark, data_dir, "etl", (config or PipelineConfig()).with_(fraction=1.0))
+    whole = pipe.for_whole_register()
+    root = run_folder(spark, data_dir, "register")
+    for name in ("interactions", "generation_lists", "collaborative"):
+        write_table(getattr(whole, name), f"{root}/{name}")
+        whole.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+    write_table(whole.hybrid, f"{root}/recommendations")
+    publish(spark, root)
+    return spark.read.parquet(f"{root}/recommendations")
+
+
 def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = TUNING_GRID) -> DataFrame:
     """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12.
 

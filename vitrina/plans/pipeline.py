@@ -46,6 +46,15 @@ class RetailPipeline:
     def from_dir(cls, spark: SparkSession, data_dir: str, config: PipelineConfig | None = None) -> RetailPipeline:
         return cls(RawTables.load(spark, data_dir), config)
 
+    def for_whole_register(self) -> RetailPipeline:
+        """The same chain with nothing held out: every clean sale is learned from, every registered customer a target."""
+        whole = RetailPipeline(self.raw, self.config)
+        segments = features.age_segments(self.etl.register)
+        whole.__dict__.update(
+            etl=self.etl, split=(self.etl.sales, self.etl.sales.limit(0)), targets=segments.select("customer_id"), customer_features=segments,
+        )
+        return whole
+
     # ETL and split
     @cached_property
     def etl(self) -> cleaning.CleanTables:

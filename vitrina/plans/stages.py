@@ -2,9 +2,11 @@
 
 The chain runs in data order: ``etl``, ``split``, ``features``, then
 ``popularity`` and ``collaborative`` (independent of each other), ``hybrid``
-and ``evaluation``. Each stage writes its tables into its own folder under
-the session's work root and then a completion marker; a stage without its
-marker is redone whole, one with it is only read back. Later stages always
+and ``evaluation``. Each attempt at a stage writes its tables into a new folder
+under the session's work root, and then a marker that names the folder; a stage
+without a marker is redone whole, one with it is only read back. A rerun that
+stops midway so leaves the earlier tables in use, and results that were returned
+before stay readable. Later stages always
 read the stored tables of earlier ones, which cuts the lineage (a lost
 executor recomputes at most one stage) and keeps every plan short.
 
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,12 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina import __version__
 from vitrina.operators import cleaning, features, metrics
 from vitrina.plans.pipeline import PipelineConfig, RetailPipeline
-from vitrina.sources.files import _fs_path, dataset_root, path_exists, write_marker, write_metrics_csv, write_table
+from vitrina.sources.files import _fs_path, dataset_root, publish, published, write_metrics_csv, write_table
 from vitrina.sources.tables import RawTables, table_path
 
 log = logging.getLogger(__name__)
 
-STAGE_MARKER = "_STAGE_COMPLETE"
 RAW_TABLES = ("customers", "articles", "transactions_train")
 
 
@@ -176,7 +178,7 @@ class StoredPipeline:
         return f"{self.root}/{stage}-{self._tag(stage)}"
 
     def done(self, stage: str) -> bool:
-        return path_exists(self.spark, f"{self.folder(stage)}/{STAGE_MARKER}")
+        return published(self.spark, self.folder(stage)) is not None
 
     def ensure(self, stage: str, rewrite: bool = False) -> str:
         """Make ``stage`` and everything it needs available; return its folder.
@@ -188,9 +190,10 @@ class StoredPipeline:
         spec = STAGES[stage]
         for need in spec.needs:
             self.ensure(need)
-        out = self.folder(stage)
-        if rewrite or not self.done(stage):
+        out = published(self.spark, self.folder(stage))
+        if rewrite or not out:
             for attempt in range(self.retries + 1):
+                out = f"{self.folder(stage)}/{uuid.uuid4().hex}"
                 try:
                     spec.write(self.pipe, out)
                     break
@@ -198,7 +201,7 @@ class StoredPipeline:
                     if attempt == self.retries:
                         raise
                     log.warning("stage %s failed, retrying once", stage, exc_info=True)
-            write_marker(self.spark, f"{out}/{STAGE_MARKER}", stage)
+            publish(self.spark, out)
             self.ran.append(stage)
         spec.load(self.pipe, out)
         self._ready[stage] = out
@@ -210,7 +213,7 @@ def stored_pipeline(
 ) -> tuple[RetailPipeline, str]:
     """A pipeline whose stages up to ``through`` are stored tables; also the stage folder.
 
-    ``rewrite`` overwrites the last of them.
+    ``rewrite`` writes the last of them anew.
     """
     stored = StoredPipeline(spark, data_dir, config)
     out = stored.ensure(through, rewrite)

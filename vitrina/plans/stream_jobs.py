@@ -16,12 +16,15 @@ from vitrina.plans import model_jobs
 from vitrina.sources.files import dataset_root
 from vitrina.sources.tables import RawTables
 from vitrina.streaming import daily_sales, interactions, lookup
-from vitrina.streaming.sources import stream_table
+from vitrina.streaming.sources import file_version, stream_table
 
 
-def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Checkpoint and output folder of one stream; a new release starts fresh ones."""
-    return f"{dataset_root(spark, data_dir)}/streams-v{__version__}/{name}"
+def _stream_root(spark: SparkSession, data_dir: str, name: str, table: str = "transactions_train") -> str:
+    """Checkpoint and output folder of one stream; a new release starts fresh ones.
+
+    So does a table of one file that has been replaced. A folder goes on as files are added to it.
+    """
+    return f"{dataset_root(spark, data_dir)}/streams-v{__version__}/{name}{file_version(spark, data_dir, table)}"
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def streaming_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-up requests answered as they arrive from the stored hybrid recommendations."""
     recs = model_jobs.hybrid_model_job(spark, data_dir)
     catalogue = cleaning.clean_articles(RawTables.load(spark, data_dir).articles)
-    root = _stream_root(spark, data_dir, "request_lookup")
+    root = _stream_root(spark, data_dir, "request_lookup", "recommendation_requests")
     requests = stream_table(spark, data_dir, "recommendation_requests")
     lookup.run(requests, recs, catalogue, f"{root}/answers", f"{root}/checkpoint")
     return lookup.result(spark, f"{root}/answers")

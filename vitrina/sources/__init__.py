@@ -4,6 +4,8 @@ from vitrina.sources.files import (
     dataset_root,
     is_complete,
     path_exists,
+    publish,
+    published,
     read_csv,
     read_marker,
     work_root,
@@ -18,6 +20,8 @@ __all__ = [
     "dataset_root",
     "is_complete",
     "path_exists",
+    "publish",
+    "published",
     "read_csv",
     "read_marker",
     "read_requests",

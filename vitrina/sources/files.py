@@ -8,6 +8,7 @@ unset; its tables then go to a folder under the SQL warehouse.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,6 +158,23 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` the current one among its siblings.
+
+    Each call adds an empty marker whose name has the time and the folder's name, so nothing is overwritten, and a
+    marker is either there or not.
+    """
+    place, _, name = folder.rpartition("/")
+    write_marker(spark, f"{place}/_published/{time.time_ns():020d}-{name}")
+
+
+def published(spark: SparkSession, place: str) -> str | None:
+    """The folder in ``place`` that was published last."""
+    fs, p = _fs_path(spark, f"{place}/_published")
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return f"{place}/{max(names).split('-', 1)[1]}" if names else None
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

@@ -26,3 +26,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     else:
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return typed(stream, TABLE_COLUMNS[name])
+
+
+def file_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Size and time of a table that is a single file; nothing for a folder, which grows."""
+    fs, p = _fs_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    status = fs.getFileStatus(p)
+    return "" if status.isDirectory() else f"-{status.getLen()}-{status.getModificationTime()}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators import cleaning, collaborative, hybrid, metrics
+from vitrina.operators import cleaning, collaborative, factors, hybrid, metrics, propensity
 from vitrina.plans.pipeline import PipelineConfig
 from vitrina.plans.stages import stored_pipeline
 from vitrina.sources.files import publish, run_folder, write_table
@@ -100,6 +100,31 @@ def register_scoring_job(spark: SparkSession, data_dir: str, config: PipelineCon
     return spark.read.parquet(f"{root}/recommendations")
 
 
+def factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent-factor lists for test customers, written with a MAP@12 and hit-rate report on the test split."""
+    pipe, _ = stored_pipeline(spark, data_dir, "features", PipelineConfig(fraction=1.0))
+    root = run_folder(spark, data_dir, "factors")
+    write_table(factors.recommend_by_factors(pipe.interactions, pipe.targets, pipe.config.k), f"{root}/recommendations")
+    lists = spark.read.parquet(f"{root}/recommendations")
+    scored = metrics.customer_metrics({"factors": lists.drop("score")}, pipe.test, pipe.config.k)
+    write_table(metrics.model_evaluation(scored, ["factors"]), f"{root}/report")
+    return lists
+
+
+def purchase_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered customer's chance to buy in the held-out week, with what happened; the AUC is written beside it."""
+    pipe, _ = stored_pipeline(spark, data_dir, "split", PipelineConfig(fraction=1.0))
+    root = run_folder(spark, data_dir, "propensity")
+    write_table(propensity.weekly_examples(pipe.etl.register, pipe.train), f"{root}/examples")
+    chances = propensity.purchase_propensity(spark.read.parquet(f"{root}/examples"))
+    bought = pipe.targets.withColumn("bought", F.lit(True))
+    judged = chances.join(bought, "customer_id", "left").withColumn("bought", F.coalesce("bought", F.lit(False)))
+    write_table(judged, f"{root}/chances")
+    judged = spark.read.parquet(f"{root}/chances")
+    write_table(propensity.ranking_quality(judged, "probability", "bought"), f"{root}/report")
+    return judged
+
+
 def neighbor_tuning_job(spark: SparkSession, data_dir: str, grid: tuple[int, ...] = TUNING_GRID) -> DataFrame:
     """Leaderboard of the collaborative model for each neighbour count; flags the best MAP@12.
 

@@ -3,9 +3,11 @@
 import datetime
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vitrina.operators.analytics import daily_sales
+from vitrina.plans import stream_jobs
 from vitrina.sources.tables import TRANSACTIONS_COLUMNS, ddl
 from vitrina.streaming import daily_sales as stream_daily
 from vitrina.streaming import interactions as stream_interactions
@@ -73,9 +75,16 @@ def test_replayed_batch_merges_into_the_same_older_version(spark, scratch):
 
 
 def test_streamed_lookups_equal_the_batch_lookup(spark, small_dir):
-    from vitrina.plans import model_jobs, stream_jobs
+    from vitrina.plans import model_jobs
 
     streamed = stream_jobs.streaming_request_lookup(spark, small_dir)
     batch = model_jobs.recommendation_lookup_job(spark, small_dir)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
     assert streamed.groupBy("request_id", "rank").count().where("count > 1").count() == 0
+
+
+def test_replaced_file_is_a_new_stream(spark, small_dir, scratch):
+    table = spark.read.parquet(f"{small_dir}/transactions_train.parquet").toArrow()
+    for rows in (500, 100, 100):
+        pq.write_table(table.slice(0, rows), f"{scratch}/transactions_train.parquet")
+        assert stream_jobs.streaming_daily_sales(spark, scratch).toPandas().iloc[:, -1].sum() == rows

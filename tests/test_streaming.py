@@ -2,13 +2,17 @@
 
 import datetime
 import os
+import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from helpers import df_rows
+from vitrina.operators import cleaning, features
 from vitrina.operators.analytics import daily_sales
 from vitrina.plans import stream_jobs
 from vitrina.sources.tables import TRANSACTIONS_COLUMNS, ddl
+from vitrina.streaming import best_sellers
 from vitrina.streaming import daily_sales as stream_daily
 from vitrina.streaming import interactions as stream_interactions
 from vitrina.streaming.sinks import VersionedTable
@@ -64,6 +68,24 @@ def test_interaction_upsert_merges_batches_without_double_counting(spark, scratc
     assert len([p for p in os.listdir(f"{root}/table") if p.startswith("batch_id=")]) == len(batches)
 
 
+def test_best_sellers_follow_the_latest_day_in_any_order_of_files(spark, scratch):
+    """Made-up sales of 150 days in shuffled files, with a stop between them, against one pass over all of them."""
+    draw = random.Random(8)
+    sales = [(DAY + datetime.timedelta(days=draw.randrange(150)), f"c{draw.randrange(12)}", str(draw.randrange(20)), 0.01 * draw.randrange(4), 1) for _ in range(900)]
+    sales += [(DAY + datetime.timedelta(days=400), "stranger", "1", 0.01, 1), (DAY + datetime.timedelta(days=400), "c1", "1", 0.0, 1)]
+    groups = ["Gen Z", "Millennials", "Gen X", None]
+    segments = spark.createDataFrame([(f"c{i}", groups[i % 4]) for i in range(10)], "customer_id string, age_group string")
+    catalogue = spark.createDataFrame([(f"{i:010}",) for i in range(18)], "article_id string")
+    for i in range(6):
+        _land(spark, f"{scratch}/landing", f"part-{i}", sales[i::6])
+        if i % 3 == 2:
+            best_sellers.run(stream_table(spark, f"{scratch}/landing", "transactions_train"), segments, catalogue, f"{scratch}/table", f"{scratch}/cp", 30)
+    valid = cleaning.valid_sales(spark.createDataFrame(sales, SALES_DDL), segments, catalogue)
+    expected = features.generation_popularity(features.recent_window(valid, 30), segments).where("rank_in_generation <= 5")
+    got = best_sellers.result(spark, f"{scratch}/table", 5)
+    assert df_rows(got) == df_rows(expected, got.columns) and got.count() == 20
+
+
 def test_replayed_batch_merges_into_the_same_older_version(spark, scratch):
     table = VersionedTable(f"{scratch}/t", stream_interactions.INTERACTION_SCHEMA)
     batch = spark.createDataFrame([("c", "a", 2)], stream_interactions.INTERACTION_SCHEMA)

@@ -128,8 +128,6 @@ def generation_popularity(window: DataFrame, segments: DataFrame, labels=GENERAT
     row per article. Rank is by count descending, then article ID. Each rank
     window holds one label's articles, which the catalogue bounds.
     """
-    articles = window.select("article_id").distinct()
-    grid = articles.select("article_id", F.explode(F.array(*[F.lit(x) for x in labels])).alias("age_group"))
     labelled = segments.where(F.col("age_group").isNotNull()).select("customer_id", "age_group")
     per_buyer = window.groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = (
@@ -137,6 +135,12 @@ def generation_popularity(window: DataFrame, segments: DataFrame, labels=GENERAT
         .groupBy("age_group", "article_id")
         .agg(F.sum("_n").cast("long").alias("purchase_count"))
     )
+    return rank_in_generations(window.select("article_id").distinct(), counts, labels)
+
+
+def rank_in_generations(articles: DataFrame, counts: DataFrame, labels=GENERATION_LABELS) -> DataFrame:
+    """Every label with every one of ``articles``, ranked by ``counts`` (age_group, article_id, purchase_count)."""
+    grid = articles.select("article_id", F.explode(F.array(*[F.lit(x) for x in labels])).alias("age_group"))
     dense = grid.join(counts, ["age_group", "article_id"], "left").select(
         "age_group", "article_id", F.coalesce("purchase_count", F.lit(0).cast("long")).alias("purchase_count")
     )

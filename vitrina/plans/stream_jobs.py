@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina import __version__
-from vitrina.operators import cleaning
+from vitrina.operators import cleaning, features
 from vitrina.plans import model_jobs
 from vitrina.sources.files import dataset_root
 from vitrina.sources.tables import RawTables
-from vitrina.streaming import daily_sales, interactions, lookup
+from vitrina.streaming import best_sellers, daily_sales, interactions, lookup
 from vitrina.streaming.sources import file_version, stream_table
 
 
@@ -43,6 +43,16 @@ def streaming_interaction_upsert(spark: SparkSession, data_dir: str) -> DataFram
     return interactions.result(spark, f"{root}/table")
 
 
+def streaming_generation_popularity(spark: SparkSession, data_dir: str, days: int = 90, k: int = 12) -> DataFrame:
+    """Each generation's best sellers of the last ``days`` days, kept current while the sales log streams in."""
+    raw = RawTables.load(spark, data_dir)
+    segments = features.age_segments(cleaning.clean_customers(raw.customers))
+    root = _stream_root(spark, data_dir, f"generation_popularity-{days}")
+    sales = stream_table(spark, data_dir, "transactions_train")
+    best_sellers.run(sales, segments, cleaning.clean_articles(raw.articles), f"{root}/table", f"{root}/checkpoint", days)
+    return best_sellers.result(spark, f"{root}/table", k)
+
+
 def streaming_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-up requests answered as they arrive from the stored hybrid recommendations."""
     recs = model_jobs.hybrid_model_job(spark, data_dir)

@@ -13,35 +13,33 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-# Text that pandas' CSV reader treats as missing by default.
-MISSING_TOKENS: tuple[str, ...] = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
+#: Stands for an empty field while a CSV file is read, so that a pair of quotes stays empty text.
+NO_VALUE = "\0"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, columns: list[str] | None = None) -> DataFrame:
-    """Typed scan of a headed CSV file.
+    """Typed scan of a headed CSV file, or of a folder of them, that changes no value.
 
-    Quotes are escaped by doubling them, IDs stay text, and the usual missing
-    tokens become NULL in text columns. ``columns`` optionally keeps a subset.
+    An empty field is NULL and a pair of quotes is empty text; words such as ``NA`` stay text. Quotes are escaped by
+    doubling them. A value that doesn't fit its column's type fails the query. Files are split over tasks unless quoted
+    text holds line breaks, which leaves an odd number of quotes on a line; then a task reads a whole file.
+    ``columns`` optionally keeps a subset.
     """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    has_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", has_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    out = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, StringType):
-            c = F.when(~c.isin(*MISSING_TOKENS), c)
-        out.append(c.alias(field.name))
-    df = df.select(*out)
     return df.select(*columns) if columns else df
 
 

@@ -88,7 +88,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         return typed(spark.read.parquet(path), TABLE_COLUMNS[name])
     header = spark.read.option("header", True).option("escape", '"').csv(path).columns
-    return typed(read_csv(spark, path, ddl(tuple((c, "string") for c in header))), TABLE_COLUMNS[name])
+    types = dict(TABLE_COLUMNS[name])
+    return typed(read_csv(spark, path, ddl(tuple((c, types.get(c, "string")) for c in header))), TABLE_COLUMNS[name])
 
 
 @dataclass(frozen=True)

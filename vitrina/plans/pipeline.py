@@ -55,6 +55,12 @@ class RetailPipeline:
         )
         return whole
 
+    def with_split(self, train: DataFrame, test: DataFrame) -> RetailPipeline:
+        """The same chain over the same clean tables with another split."""
+        other = RetailPipeline(self.raw, self.config)
+        other.__dict__.update(etl=self.etl, split=(train, test))
+        return other
+
     # ETL and split
     @cached_property
     def etl(self) -> cleaning.CleanTables:

@@ -105,6 +105,15 @@ def test_streamed_lookups_equal_the_batch_lookup(spark, small_dir):
     assert streamed.groupBy("request_id", "rank").count().where("count > 1").count() == 0
 
 
+def test_many_waiting_files_take_few_batches(spark, small_dir, scratch):
+    sales = spark.read.parquet(f"{small_dir}/transactions_train.parquet")
+    sales.repartition(12).write.parquet(f"{scratch}/transactions_train.parquet")
+    got = stream_jobs.streaming_interaction_upsert(spark, scratch)
+    assert df_rows(got) == df_rows(stream_interactions.batch_counts(sales), got.columns)
+    versions = {os.path.dirname(path) for path in got.inputFiles()}
+    assert [os.path.basename(v) for v in versions] == [f"batch_id={3:012d}"]
+
+
 def test_replaced_file_is_a_new_stream(spark, small_dir, scratch):
     table = spark.read.parquet(f"{small_dir}/transactions_train.parquet").toArrow()
     for rows in (500, 100, 100):

@@ -25,8 +25,9 @@ def batch_counts(sales: DataFrame) -> DataFrame:
 
 
 def upsert_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Merge batch counts into stored counts by key."""
-    return stored.unionByName(counts).groupBy(*KEYS).agg(F.sum("interaction_count").cast("bigint").alias("interaction_count"))
+    """Merge batch counts into stored counts by key; a customer's rows stand together, so its ID is stored about once."""
+    merged = stored.unionByName(counts).repartition("customer_id").groupBy(*KEYS)
+    return merged.agg(F.sum("interaction_count").cast("bigint").alias("interaction_count")).sortWithinPartitions(*KEYS)
 
 
 def run(sales: DataFrame, table_root: str, checkpoint: str) -> None:

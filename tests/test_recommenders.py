@@ -89,6 +89,16 @@ def test_grid_search_equals_single_runs(spark):
         assert sorted(map(tuple, single.collect())) == sorted(map(tuple, part.collect()))
 
 
+def test_pairs_and_scores_are_not_shuffled(spark):
+    m, t = _matrix(spark, [("c1", "a1", 2), ("c2", "a1", 1), ("c2", "a3", 1)]), _targets(spark, ["c1"])
+    assert [tuple(r) for r in collaborative.candidate_scores(m, t).orderBy("article_id").collect()] == [
+        ("c1", "a1", 0.707106781, True), ("c1", "a3", 0.707106781, False),
+    ]
+    for made in (collaborative.user_similarity(m, t), collaborative.candidate_scores(m, t), collaborative.recommend_collaborative(m, t)):
+        after_comparing, found, _ = made._jdf.queryExecution().sparkPlan().toString().partition("MapInArrow")
+        assert found and not any(word in after_comparing for word in ("Join", "Aggregate", "Window"))
+
+
 def test_popularity_golden_case(spark):
     gen_pop = spark.createDataFrame(
         [("Gen Z", a, 10 - r, r) for r, a in enumerate(["a5", "a1", "a2", "a3", "a4"], start=1)],

@@ -43,6 +43,28 @@ def test_equals_comparing_every_pair(spark, purchases, n, block):
     assert {tuple(r) for r in got.collect()} == plain_neighbors(purchases, targets, n)
 
 
+def test_best_unbought_articles_equal_plain_sums(purchases):
+    targets = list(purchases)[::3]
+    table = lambda ids: pa.table({
+        "customer_id": list(ids), "articles": [list(purchases[c]) for c in ids], "counts": pa.array([list(purchases[c].values()) for c in ids], pa.list_(pa.int32())),
+        "square": [sum(x * x for x in purchases[c].values()) for c in ids],
+    })
+    near = neighbors.Nearest(table(targets), 10)
+    near.meet(table(list(purchases)[:90]))
+    near.meet(table(list(purchases)[90:]))
+    got, expected = set(), set()
+    for target, article, rank, score in neighbors.together(near.top_unbought(10, 4)):
+        got |= set(zip(near.ids.take(pa.array(target)).to_pylist(), near.names.take(pa.array(article)).to_pylist(), rank.tolist(), score.tolist()))
+    sums = {t: {} for t in targets}
+    for u, v, w, _ in plain_neighbors(purchases, targets, 10):
+        for article, units in purchases[v].items():
+            if article not in purchases[u]:
+                sums[u][article] = sums[u].get(article, 0) + w * units
+    for u, found in sums.items():
+        expected |= {(u, a, i, -s) for i, (s, a) in enumerate(sorted((-s, a) for a, s in found.items())[:4], 1)}
+    assert got == expected
+
+
 def test_buyers_of_a_best_seller_are_not_all_compared():
     """Made-up groups of customers with their own articles, who all bought one best seller besides."""
     articles = [[0, 1 + 3 * (i % 100), 2 + 3 * (i % 100), 3 + 3 * (i % 100)] for i in range(20_000)]
@@ -55,6 +77,18 @@ def test_buyers_of_a_best_seller_are_not_all_compared():
     assert buyers.walked < 0.1 * buyers.length(0)
 
 
+def test_a_known_limit_spares_the_best_seller():
+    """Made-up buyers of one best seller: with the limit from an earlier block, only those who can reach it are compared."""
+    articles = [[0, 1 + i % 100] for i in range(20_000)]
+    customers = pa.table({"customer_id": [f"{i:05}" for i in range(20_000)], "articles": articles, "counts": [[1, 1]] * 20_000, "square": [2] * 20_000})
+    asked = tuple(map(neighbors.np.array, (articles[5], [1, 1])))
+    plain, limited = neighbors.Buyers(customers), neighbors.Buyers(customers)
+    expected, got = plain.nearest(*asked, 300), limited.nearest(*asked, 300, 10**9)
+    assert set(got[1].tolist()) == {10**9} and len(got[0]) == 200
+    assert got[0].tolist() == [i for i, w in zip(*expected) if w == 10**9]
+    assert limited.walked < 0.1 * plain.walked
+
+
 def test_scores_the_whole_register(spark, small_dir):
     rows = model_jobs.register_scoring_job(spark, small_dir).toPandas()
     whole = RetailPipeline.from_dir(spark, small_dir, PipelineConfig(fraction=1.0)).for_whole_register()

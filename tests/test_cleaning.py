@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import cleaning, sampling
-from vitrina.operators.scale import number_copies, smallest_by_hash
+from vitrina.operators.scale import join_in_place, number_copies, smallest_by_hash
 from vitrina.sources.tables import ARTICLES_COLUMNS, CUSTOMERS_COLUMNS, TRANSACTIONS_COLUMNS, ddl
 
 CUSTOMER_DDL = ddl(CUSTOMERS_COLUMNS)
@@ -110,3 +110,18 @@ def test_rejected_and_clean_sales_give_back_the_input(spark):
     assert sorted(rejected) == ["missing_price", "nonpositive_price", "unknown_article", "unknown_customer"]
     clean = cleaning.valid_sales(sales, customers, catalogue)
     assert clean.count() == 2 and clean.where(F.col("article_id") == "0000000001").count() == 2
+
+
+def test_rows_of_a_hot_key_are_joined_in_place(spark):
+    """Made-up sales, most of them by one customer, with unknown and missing customers and one registered twice."""
+    sales = spark.createDataFrame([(c, i) for i, c in enumerate(["guest"] * 50 + ["ghost"] * 20 + ["a", "b", "b", None])], "customer_id string, n int")
+    ages = spark.createDataFrame([("guest", 30), ("a", 40), ("b", 50), ("b", 51), (None, 1)], "customer_id string, age int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for how in ("left", "left_semi"):
+            got = join_in_place(sales, ages, "customer_id", how, rows_per_task=10)
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, sales.join(ages, "customer_id", how).collect()))
+            plan = got._jdf.queryExecution().sparkPlan().toString()
+            assert plan.count("SortMergeJoin") == 1 and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -30,7 +30,7 @@ from vitrina.functions.columns import (
     weekday_name,
     weekday_number,
 )
-from vitrina.operators.scale import top_k_per_group
+from vitrina.operators.scale import join_in_place, top_k_per_group
 
 ARTICLE_ATTRIBUTES = ("prod_name", "product_type_name", "product_group_name", "colour_group_name", "index_group_name")
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -40,7 +40,7 @@ def enrich_sales(sales: DataFrame, catalogue: DataFrame, register: DataFrame) ->
     """Each sale with article attributes and the buyer's cleaned age; misses give NULL."""
     attrs = catalogue.select("article_id", *ARTICLE_ATTRIBUTES)
     ages = register.select("customer_id", "age")
-    return sales.join(attrs, "article_id", "left").join(ages, "customer_id", "left").select(
+    return join_in_place(sales, ages, "customer_id", "left").join(attrs, "article_id", "left").select(
         "t_dat", "customer_id", "article_id", "price", "sales_channel_id", *ARTICLE_ATTRIBUTES, "age"
     )
 

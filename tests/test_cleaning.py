@@ -125,3 +125,12 @@ def test_rows_of_a_hot_key_are_joined_in_place(spark):
             assert plan.count("SortMergeJoin") == 1 and "BroadcastHashJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_more_rows_are_dealt_to_more_tasks_for_a_sample(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id div 2 AS x")
+    expected = {tuple(r) for r in sampling.random_order(rows, 7).collect()}
+    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 100)
+    ordered = sampling.random_order(rows, 7)
+    assert len(expected) == 3000 and {tuple(r) for r in ordered.collect()} == expected
+    assert ordered.where("x >= 0").rdd.getNumPartitions() >= 30

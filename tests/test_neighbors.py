@@ -89,6 +89,19 @@ def test_a_known_limit_spares_the_best_seller():
     assert limited.walked < 0.1 * plain.walked
 
 
+def test_no_more_is_read_than_all_lists_of_buyers():
+    """Made-up random purchases, in which hardly any customer can be ruled out early."""
+    draw = random.Random(3)
+    articles = [sorted(draw.sample(range(300), 40)) for _ in range(4000)]
+    customers = pa.table({"customer_id": [f"{i:05}" for i in range(4000)], "articles": articles, "counts": [[1] * 40] * 4000, "square": [40] * 4000})
+    for least in (0, 200_000_000):
+        buyers = neighbors.Buyers(customers)
+        _, weight = buyers.nearest(*map(neighbors.np.array, (articles[5], [1] * 40)), 200, least)
+        shared = sorted((len(set(articles[5]) & set(other)) for other in articles), reverse=True)[:200]
+        assert weight.tolist() == [floor(x / 40 * 1e9 + 0.5) for x in shared]
+        assert buyers.walked <= sum(map(buyers.length, articles[5]))
+
+
 def test_scores_the_whole_register(spark, small_dir):
     rows = model_jobs.register_scoring_job(spark, small_dir).toPandas()
     whole = RetailPipeline.from_dir(spark, small_dir, PipelineConfig(fraction=1.0)).for_whole_register()

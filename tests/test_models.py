@@ -23,6 +23,16 @@ def test_best_of_block_equals_sorting_all_scores():
     assert [(r["customer_id"], r["article_id"], r["score"]) for r in got] == expected
 
 
+def test_a_purchase_goes_to_the_block_of_its_article_only(spark):
+    size = factors.ARTICLES_PER_BLOCK
+    targets = spark.createDataFrame([("a", [0, size - 1, size, 3 * size]), ("b", [size + 5])], "customer_id string, bought array<int>")
+    got = {(r.customer_id, r.article_block): r.bought for r in factors.for_article_blocks(targets, 3).collect()}
+    assert got == {
+        ("a", 0): [0, size - 1], ("a", 1): [size], ("a", 2): [], ("a", 3): [3 * size],
+        ("b", 0): [], ("b", 1): [size + 5], ("b", 2): [], ("b", 3): [],
+    }
+
+
 def test_factor_lists_hold_unbought_articles_of_the_own_taste(spark):
     """Made-up customers who buy either the first or the last twenty articles."""
     draw = random.Random(1)
